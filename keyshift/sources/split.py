@@ -1,0 +1,42 @@
+"""Parallel read of a partitionable source in key-range splits.
+
+Like a partitioned database read (column, lower bound, upper bound, number of partitions), each
+split is a scan with a range predicate that reaches the Parquet reader, so row groups outside the
+range are skipped. The first split also takes keys below the lower bound and NULL keys, the last
+keys above the upper bound, so every row is read exactly once whatever the bounds and the count.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def split_bounds(lower: int, upper: int, splits: int) -> list[int]:
+    """Inner boundaries between ``splits`` ranges of ``[lower, upper]``."""
+    if splits <= 1 or upper <= lower:
+        return []
+    width = (upper - lower) / splits
+    bounds = sorted({lower + int(width * i) for i in range(1, splits)})
+    return [b for b in bounds if lower < b <= upper]
+
+
+def read_in_splits(df: DataFrame, column: str, splits: int,
+                   lower: int | None = None, upper: int | None = None) -> DataFrame:
+    """Union of ``splits`` range-filtered scans of ``df`` over an integral ``column``."""
+    if lower is None or upper is None:
+        lo, hi = df.agg(F.min(column), F.max(column)).first()
+        lower = lo if lower is None else lower
+        upper = hi if upper is None else upper
+    if lower is None or upper is None:
+        return df
+    bounds = split_bounds(int(lower), int(upper), splits)
+    if not bounds:
+        return df
+    c = F.col(column)
+    preds = [(c < bounds[0]) | c.isNull()]
+    preds += [(c >= a) & (c < b) for a, b in zip(bounds, bounds[1:])]
+    preds.append(c >= bounds[-1])
+    return reduce(DataFrame.unionAll, [df.where(p) for p in preds])
