@@ -81,9 +81,7 @@ def conform(batch: DataFrame, spec: TableSpec, mode: WriteMode | str,
     mode = WriteMode.parse(mode)
     if valid_column is None:
         return _conform(batch, spec, mode, None)
-    flag = batch[valid_column]
-    marked = batch.drop(valid_column).withColumn("_valid_in", flag)
-    return _conform(marked, spec, mode, "_valid_in")
+    return _conform(batch.withColumnRenamed(valid_column, "_valid_in"), spec, mode, "_valid_in")
 
 
 def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | None) -> Conformed:
