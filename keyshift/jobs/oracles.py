@@ -239,7 +239,7 @@ SELECT coalesce(a.account_id, r.account_id) AS account_id,
     CASE WHEN a.created_at IS DISTINCT FROM r.created_at THEN 'created_at' END,
     CASE WHEN a.updated_at IS DISTINCT FROM r.updated_at THEN 'updated_at' END,
     CASE WHEN a.birth_date IS DISTINCT FROM r.birth_date THEN 'birth_date' END,
-    CASE WHEN a.region IS DISTINCT FROM r.region THEN 'region' END], x -> x IS NOT NULL) END
+    CASE WHEN a.region IS DISTINCT FROM r.region THEN 'region' END], lambda x: x IS NOT NULL) END
   AS differing_columns
 FROM accounts a FULL JOIN replica_accounts r ON a.account_id = r.account_id
 WHERE a.account_id IS NULL OR r.account_id IS NULL
@@ -252,7 +252,7 @@ WHERE a.account_id IS NULL OR r.account_id IS NULL
 CONVERT_IMPORT_VALUES_SQL = r"""
 WITH t AS (SELECT import_id,
   regexp_replace(balance_text, '^\s+|\s+$', '', 'g') AS bt,
-  lower(regexp_replace(is_active_text, '^\s+|\s+$', '', 'g')) AS at
+  lower(regexp_replace(is_active_text, '^\s+|\s+$', '', 'g')) AS act
   FROM account_imports),
 c AS (SELECT import_id,
   CASE WHEN bt IS NULL OR bt = '' THEN NULL
@@ -260,8 +260,8 @@ c AS (SELECT import_id,
        END AS balance,
   (bt IS NULL OR bt = '' OR (regexp_full_match(bt, '-?[0-9]+(\.[0-9]{1,9})?')
        AND TRY_CAST(bt AS DECIMAL(38,9)) IS NOT NULL)) AS b_ok,
-  CASE WHEN at = 'true' THEN true WHEN at = 'false' THEN false END AS is_active,
-  (at IS NULL OR at IN ('true', 'false')) AS a_ok
+  CASE WHEN act = 'true' THEN true WHEN act = 'false' THEN false END AS is_active,
+  (act IS NULL OR act IN ('true', 'false')) AS a_ok
   FROM t)
 SELECT import_id, CASE WHEN b_ok THEN balance END AS balance,
        CASE WHEN a_ok THEN is_active END AS is_active,

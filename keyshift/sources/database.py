@@ -46,7 +46,7 @@ class Database:
 
     # --- tables -------------------------------------------------------------------------------
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.namespace)]
