@@ -36,6 +36,8 @@ class Database:
         self.warehouse = warehouse.rstrip("/")
         self.specs: dict[str, TableSpec] = {}
         self.histories: dict[str, HistorySpec] = {}
+        # tables known by path but not yet registered in the catalog (registered on first use)
+        self.pending: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.warehouse}'")
 
     def __repr__(self) -> str:
@@ -46,26 +48,50 @@ class Database:
 
     # --- tables -------------------------------------------------------------------------------
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
+        return table in self.pending or self.spark.catalog.tableExists(
+            f"{self.namespace}.{table}")
 
     def tables(self) -> list[str]:
-        return [t.name for t in self.spark.catalog.listTables(self.namespace)]
+        names = {t.name for t in self.spark.catalog.listTables(self.namespace)}
+        return sorted(names | set(self.pending))
+
+    def _ensure(self, table: str) -> None:
+        path = self.pending.pop(table, None)
+        if path is not None:
+            self.attach(table, path)
 
     def read(self, table: str) -> DataFrame:
+        self._ensure(table)
         return self.spark.table(self.qualified(table))
 
-    def attach(self, table: str, path: str) -> None:
-        """Register existing Parquet data at ``path`` as ``table`` (read-only use of the files)."""
+    def attach(self, table: str, path: str, *, lazy: bool = False) -> None:
+        """Register existing Parquet data at ``path`` as ``table`` (read-only use of the files).
+
+        With ``lazy``, the table is registered when it is first read or named in a query.
+        """
+        if lazy:
+            self.pending[table] = path
+            return
         schema = self.spark.read.parquet(path).schema
         self.spark.catalog.createTable(
             f"{self.namespace}.{table}", path=path, source="parquet", schema=schema)
 
     def attach_directory(self, directory: str, tables: list[str]) -> Database:
-        """Attach ``<directory>/<table>.parquet`` for each named table."""
+        """Attach ``<directory>/<table>.parquet`` for each named table (lazily)."""
         for t in tables:
-            self.attach(t, f"{directory.rstrip('/')}/{t}.parquet")
+            self.attach(t, f"{directory.rstrip('/')}/{t}.parquet", lazy=True)
         return self
 
+    def _ensure_named(self, query: str, as_of) -> None:
+        words = {w.lower() for w in re.findall(r"[A-Za-z_][A-Za-z0-9_]*", query)}
+        for table in list(self.pending):
+            if table.lower() in words:
+                self._ensure(table)
+        if as_of is not None:
+            for table, h in self.histories.items():
+                if table.lower() in words:
+                    self._ensure(h.table)
+
     def declare(self, spec: TableSpec, *, create: bool = False) -> None:
         """Record a table's declaration; with ``create``, also create it empty if absent."""
         self.specs[spec.name] = spec
@@ -81,6 +107,7 @@ class Database:
         self.histories[table] = history
 
     def location(self, table: str) -> str:
+        self._ensure(table)
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
         for r in rows:
             if r.col_name == "Location":
@@ -95,7 +122,10 @@ class Database:
 
     def repoint(self, table: str, path: str) -> None:
         """Make ``table`` read the version at ``path`` (creating the table if needed)."""
-        if self.exists(table):
+        if table in self.pending:
+            self.pending.pop(table)
+            self.attach(table, path)
+        elif self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
         else:
@@ -118,6 +148,8 @@ class Database:
         spark = self.spark
         previous = spark.catalog.currentDatabase()
         views = []
+        for t in [h.table for h in self.histories.values()] if as_of is not None else []:
+            self._ensure(t)
         spark.catalog.setCurrentDatabase(self.namespace)
         try:
             if as_of is not None:
@@ -135,5 +167,6 @@ class Database:
 
     def sql(self, query: str, as_of=None) -> DataFrame:
         """Run Spark SQL with this database's tables under their own names."""
+        self._ensure_named(query, as_of)
         with self.scope(as_of), sql_conf(self.spark, EXACT_ARITHMETIC):
             return self.spark.sql(query)

@@ -101,3 +101,4 @@ def run_source_query(source: Database, query: str, as_of=None) -> SourceBatch:
         with source.scope(as_of), sql_conf(source.spark, EXACT_ARITHMETIC):
             unnamed = unnamed_columns(source.spark, query, df)
     return SourceBatch(df, unnamed)
+

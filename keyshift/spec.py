@@ -130,13 +130,14 @@ def specs_from_table(specs: DataFrame) -> dict[str, TableSpec]:
     rows = specs.select(
         "table_name", "column_name", "ordinal", "data_type", "key_position",
         "is_nullable", "max_length", "is_json",
-    ).distinct().collect()
-    by_table: dict[str, list] = {}
+    ).collect()
+    by_table: dict[str, dict] = {}
     for r in rows:
-        by_table.setdefault(r.table_name, []).append(r)
+        # a declaration repeated for the same column is a copy; keep one
+        by_table.setdefault(r.table_name, {})[r.column_name.lower()] = r
     out = {}
-    for table, cols in by_table.items():
-        cols.sort(key=lambda r: r.ordinal)
+    for table, by_name in by_table.items():
+        cols = sorted(by_name.values(), key=lambda r: r.ordinal)
         key = [r.column_name for r in sorted(
             (r for r in cols if r.key_position is not None), key=lambda r: r.key_position)]
         out[table] = TableSpec(
