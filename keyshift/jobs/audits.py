@@ -53,6 +53,15 @@ def verify_copy(spark: SparkSession, estate: str) -> DataFrame:
     return out.where(F.col("status").isNotNull())
 
 
+def verify_copy_summary(spark: SparkSession, estate: str) -> DataFrame:
+    """Counts behind verify_copy: keys missing, orphaned, and differing per shared column."""
+    detail = verify_copy(spark, estate)
+    statuses = detail.groupBy(F.col("status").alias("item")).agg(F.count(F.lit(1)).alias("keys"))
+    columns = (detail.select(F.explode("differing_columns").alias("item"))
+               .groupBy("item").agg(F.count(F.lit(1)).alias("keys")))
+    return statuses.unionByName(columns)
+
+
 def estimate_job_impact(spark: SparkSession, estate: str, rsd: float = 0.01) -> DataFrame:
     """Rows, distinct keys, keys to update and keys to insert for the replica copy, estimated
     with HyperLogLog sketches in one pass over the batch keys; nothing is written."""
