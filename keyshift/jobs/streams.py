@@ -69,15 +69,21 @@ def apply_change_batch(spark: SparkSession, replica: Database, changes: DataFram
         newer.unpersist()
 
 
+def replicate_changes(spark: SparkSession, changes: DataFrame, replica: Database,
+                      checkpoint: str) -> None:
+    """Drain a streaming DataFrame of account changes into the replica."""
+    run_stream(spark, changes, replica, "apply_changes",
+               lambda df, bid, logs: apply_change_batch(spark, replica, df, bid, logs),
+               checkpoint)
+
+
 def stream_apply_changes(spark: SparkSession, estate: str) -> DataFrame:
     """The account change log replicated continuously into the replica; the newest change
     of each key by commit time decides, whatever the arrival order."""
     core = core_database(spark, estate)
     replica = replica_database(spark, estate, core.specs)
-    source = _stream_of(spark, core, "account_versions")
-    run_stream(spark, source, replica, "apply_changes",
-               lambda df, bid, logs: apply_change_batch(spark, replica, df, bid, logs),
-               f"{replica.warehouse}/_checkpoints/apply_changes")
+    replicate_changes(spark, _stream_of(spark, core, "account_versions"), replica,
+                      f"{replica.warehouse}/_checkpoints/apply_changes")
     return replica.read("replica_accounts")
 
 
