@@ -46,6 +46,15 @@ class Conformed:
     key_cols: list[str] = field(default_factory=list)  # working columns of the key, in key order
     missing_required: list[str] = field(default_factory=list)  # NOT NULL columns not supplied
     job_reason: str | None = None
+    renames: dict[str, str] = field(default_factory=dict)  # bound column -> same-typed query column
+
+    def without_renames(self) -> DataFrame:
+        """The working columns minus bound columns that only rename a query column."""
+        return self.df.drop(*self.renames)
+
+    def with_renames(self, df: DataFrame) -> DataFrame:
+        """Restore the renamed bound columns on a DataFrame from :meth:`without_renames`."""
+        return df.select("*", *[F.col(q).alias(d) for d, q in self.renames.items()])
 
     @property
     def supplied(self) -> list[str]:
@@ -107,6 +116,7 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
     exprs: list[Column] = []
     bad: list[tuple[str, Column]] = []  # (destination column, condition), in declared order
     missing_required: list[str] = []
+    renames: dict[str, str] = {}
 
     if mode is WriteMode.DELETE:
         keys = spec.key_columns()
@@ -117,6 +127,8 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
             j = decl[k.name]
             if job_reason is None:
                 exprs.append(_cast(F.col(qcol(i)), types[i], k.data_type).alias(dcol(j)))
+                if types[i] == k.data_type:
+                    renames[dcol(j)] = qcol(i)
             else:
                 exprs.append(F.lit(None).cast(k.data_type).alias(dcol(j)))
             bound[k.name] = dcol(j)
@@ -141,6 +153,8 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
             c = spec.columns[j]
             if job_reason is None:
                 v = _cast(F.col(qcol(i)), types[i], c.data_type)
+                if types[i] == c.data_type:
+                    renames[dcol(j)] = qcol(i)
             else:
                 v = F.lit(None).cast(c.data_type)
             exprs.append(v.alias(dcol(j)))
@@ -188,4 +202,5 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
     else:
         reason0 = F.when(F.size("_bad") > 0, F.lit(BAD_VALUE))
     work = work.withColumn("_reason0", reason0.cast("string"))
-    return Conformed(work, spec, mode, labels, types, bound, key_cols, missing_required, job_reason)
+    return Conformed(work, spec, mode, labels, types, bound, key_cols, missing_required,
+                     job_reason, renames)

@@ -171,8 +171,9 @@ def run_job(spark: SparkSession, job: CopyJob, *, publish: bool = True) -> JobRe
 
     spec = resolve_spec(job)
     conformed = conform(src.df, spec, mode, job.valid_column)
-    staged, stats = stage(spark, conformed.df)
-    c = replace(conformed, df=staged)
+    # bound columns that merely rename a query column are not stored twice
+    staged, stats = stage(spark, conformed.without_renames())
+    c = replace(conformed, df=conformed.with_renames(staged))
     report = staged.select(mutation_line(c, job.table).alias("line"))
     write_lines(report, job.report_path)
 
