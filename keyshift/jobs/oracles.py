@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each account job returns.
+"""SQL (DuckDB dialect) stating what each account job returns.
 
 Each constant is one SELECT over the estate tables registered as views under their names; the
 tests run it in DuckDB and compare its rows with the Spark job's output in any order. JSON

@@ -89,6 +89,7 @@ def test_bad_key_and_unknown_column(spark):
 
 
 def test_declared_limits_reject_rows(spark):
+    # made-up rows: over-long names and deliberately invalid JSON
     spec = TableSpec("t", (ColumnSpec("k", T.LongType(), nullable=False),
                            ColumnSpec("name", T.StringType(), nullable=False, max_length=3),
                            ColumnSpec("doc", T.StringType(), is_json=True)), ("k",))
@@ -156,6 +157,7 @@ def test_render_every_type(spark):
 
 
 def test_json_validity():
+    # made-up texts, some deliberately malformed
     valid = ['{"a":1,"a":2}', "null", "[1,2]", ' {"a": "é"} ', "1e400", '"x"', "-0"]
     invalid = ["", " ", "{'a':1}", '{"a":1', '{"a":1} x', "[1] [2]", "NaN", "Infinity",
                '{"a":1,}', "01", ".5", '"a\tb"']
@@ -164,6 +166,7 @@ def test_json_validity():
 
 
 def test_text_conversions(spark):
+    # made-up feed values, several deliberately malformed
     texts = ["12.50", " 7 ", "1,234.50", "12,5", "1e40", "n/a", "", None, "0.123456789012",
              "1" * 32, "-3.000000001", "\t42\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
