@@ -8,13 +8,19 @@ Arrow-batched pandas UDF; it is applied only to columns declared as JSON.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# ship this module's code with the UDF, so executors need not have the package installed
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 

@@ -20,11 +20,16 @@ def scratch_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Staged batches, new table versions of scratch databases and stream checkpoints go below it.
+    Without a checkpoint folder, a folder below the session's warehouse directory (shared
+    storage, as managed tables live there) is used.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = f"{warehouse.rstrip('/')}/_keyshift_scratch"
     return root.rstrip("/")
 
 
