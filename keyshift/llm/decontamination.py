@@ -105,7 +105,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items`` (sorted as strings) and
     ``contaminated``. Null and empty texts have no words and are clean, as is everything if the
     benchmark has no words. Repeated items count by ``item_id``; rows that repeat a ``doc_id`` are
-    one document in several copies. Extra columns are not read.
+    one document in several copies, and a row without one counts as clean. Extra columns are not
+    read.
     """
     hits = staged(window_matches(documents, benchmark_windows(benchmark, window), window),
                   "window-matches")

@@ -195,18 +195,18 @@ def redact(documents: DataFrame, spans: DataFrame | None = None) -> DataFrame:
               .withColumn("from", F.coalesce(F.lag("end").over(
                   Window.partitionBy("_row").orderBy("start")), F.lit(0)))
               .groupBy("_row").agg(F.array_sort(F.collect_list(
-                  F.struct("start", "end", "from", "kind"))).alias("_spans")))
+                  F.struct("start", "end", "from", "kind"))).alias("_redact_spans")))
     text = F.col("text")
     clean = F.concat(
-        F.array_join(F.transform("_spans", lambda s: F.concat(
+        F.array_join(F.transform("_redact_spans", lambda s: F.concat(
             F.substring(text, (s["from"] + 1).cast("int"), (s["start"] - s["from"]).cast("int")),
             F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""),
-        F.substring(text, (F.element_at("_spans", -1)["end"] + 1).cast("int"),
+        F.substring(text, (F.element_at("_redact_spans", -1)["end"] + 1).cast("int"),
                     F.lit(2**31 - 1)))
-    merged = staged(merged, "redactions")
-    return (documents.withColumn("_row", _row())
-            .join(broadcast_if_small(merged, BROADCAST_ROWS), "_row", "left")
-            .withColumn("text", F.when(F.col("_spans").isNotNull(), clean).otherwise(text))
+    merged = staged(merged.select(F.col("_row").alias("_redact_row"), "_redact_spans"), "redactions")
+    return (documents.withColumn("_redact_row", _row())
+            .join(broadcast_if_small(merged, BROADCAST_ROWS), "_redact_row", "left")
+            .withColumn("text", F.when(F.col("_redact_spans").isNotNull(), clean).otherwise(text))
             .select(*documents.columns))
 
 
