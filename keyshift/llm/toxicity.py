@@ -53,22 +53,27 @@ class SentenceModel:
     bias: float
 
 
-def telling_features(examples: list[tuple[set[str], int]]) -> list[str]:
+def _features(text: str) -> set[str]:
+    return {f for w in set(_WORD.findall(text.lower())) for f in word_features(w)}
+
+
+def telling_features(examples: list[tuple[str, int]]) -> list[str]:
     """Features found in toxic documents clearly more often than their share of all documents.
 
-    ``examples`` holds each document's distinct words and label. A feature must exceed the number
-    of toxic documents expected by chance by ``LEAST_DEVIATIONS`` standard deviations.
+    A feature must exceed the number of toxic documents expected by chance by
+    ``LEAST_DEVIATIONS`` standard deviations. Only features of toxic documents are counted.
     """
     base = sum(y for _, y in examples) / len(examples)
-    seen: Counter[str] = Counter()
     toxic: Counter[str] = Counter()
-    for words, label in examples:
-        features = {f for w in words for f in word_features(w)}
-        seen.update(features)
+    for text, label in examples:
         if label:
-            toxic.update(features)
-    return sorted(f for f, n in toxic.items() if n >= LEAST_DOCUMENTS and
-                  n - base * seen[f] >= LEAST_DEVIATIONS * (base * seen[f]) ** 0.5)
+            toxic.update(_features(text))
+    toxic = Counter({f: n for f, n in toxic.items() if n >= LEAST_DOCUMENTS})
+    seen: Counter[str] = Counter()
+    for text, _ in examples:
+        seen.update(_features(text) & toxic.keys())
+    return sorted(f for f, n in toxic.items()
+                  if n - base * seen[f] >= LEAST_DEVIATIONS * (base * seen[f]) ** 0.5)
 
 
 def fit_noisy_or(examples: list[tuple[str, int]], steps: int = 600,
@@ -80,18 +85,12 @@ def fit_noisy_or(examples: list[tuple[str, int]], steps: int = 600,
     labels = np.array([y for _, y in examples], float)
     if not 0 < labels.sum() < len(labels):
         return SentenceModel({}, -12.0)
-    bags = [[set(_WORD.findall(s.lower())) for s in _SENTENCE.findall(text)] or [set()]
-            for text, _ in examples]
-    index = {f: i for i, f in enumerate(telling_features(
-        [(set().union(*bag), y) for bag, (_, y) in zip(bags, examples)]))}
-    known: dict[str, list[int]] = {}
+    index = {f: i for i, f in enumerate(telling_features(examples))}
     feature, sentence, document = [], [], []
-    for d, bag in enumerate(bags):
-        for words in bag:
-            for w in words:
-                if w not in known:
-                    known[w] = [index[f] for f in word_features(w) if f in index]
-            found = [f for w in words for f in known[w]]
+    for d, (text, _) in enumerate(examples):
+        for s in _SENTENCE.findall(text):
+            found = [index[f] for w in set(_WORD.findall(s.lower())) for f in word_features(w)
+                     if f in index]
             if found:
                 feature += found
                 sentence += [len(document)] * len(found)
