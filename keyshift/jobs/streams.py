@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyshift.functions.convert import strip_space
 from keyshift.jobs.common import (
     ACCOUNT_HISTORY, SHARED_COLUMNS, core_database, replica_database)
 from keyshift.jobs.imports import convert_imports
@@ -22,7 +23,9 @@ def _stream_of(spark: SparkSession, db: Database, table: str, files_per_batch: i
     path = db.location(table).rstrip("/")
     schema = db.read(table).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.getFileStatus(place).isDirectory():
         # a table kept as a single file: watch its folder for that file name
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -108,7 +111,7 @@ def stream_closure_deletes(spark: SparkSession, estate: str) -> DataFrame:
     source = _stream_of(spark, core, "closure_requests")
 
     def handle(df: DataFrame, batch_id: int, logs: str) -> None:
-        keys = (df.where((F.lower(F.trim("status")) == "approved") & F.col("account_id").isNotNull())
+        keys = (df.where((F.lower(strip_space(F.col("status"))) == "approved") & F.col("account_id").isNotNull())
                 .select("account_id"))
         run_job(spark, CopyJob(table="accounts", mode=WriteMode.DELETE, destination=core,
                                batch=keys, report_path=f"{logs}/report",

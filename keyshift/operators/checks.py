@@ -43,7 +43,8 @@ def check_batch_schema(schema: T.StructType, mode: WriteMode, unnamed: set[int]
             raise SchemaCheckError(f"Anonymous column at position: {i}")
         if fam == ARRAY:
             elem = family(f.dataType.elementType)
-            if elem not in SCALAR_FAMILIES:
+            if elem not in SCALAR_FAMILIES and not isinstance(
+                    f.dataType.elementType, T.NullType):
                 raise SchemaCheckError(
                     f"Unsupported array column value type in position: {i}: {elem}")
         elif fam not in SCALAR_FAMILIES and not isinstance(f.dataType, T.NullType):

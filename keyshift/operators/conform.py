@@ -71,7 +71,17 @@ def positional(batch: DataFrame) -> tuple[DataFrame, list[str], list[T.DataType]
 def _cast(col: Column, source: T.DataType, dest: T.DataType) -> Column:
     if source == dest:
         return col
-    return col.cast(dest)
+    return col.try_cast(dest)
+
+
+def _changed(col: Column, source: T.DataType, carried: Column) -> Column:
+    """Whether a value does not come back unchanged from the destination's type."""
+    return ~carried.try_cast(source).eqNullSafe(col)
+
+
+def _exact(source: T.DataType, dest: T.DataType) -> bool:
+    return source == dest or isinstance(source, T.NullType) or (
+        isinstance(source, T.ArrayType) and isinstance(source.elementType, T.NullType))
 
 
 def _too_long(col: Column, dt: T.DataType, limit: int) -> Column:
@@ -129,6 +139,8 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
                 exprs.append(_cast(F.col(qcol(i)), types[i], k.data_type).alias(dcol(j)))
                 if types[i] == k.data_type:
                     renames[dcol(j)] = qcol(i)
+                elif not _exact(types[i], k.data_type):
+                    bad.append((k.name, _changed(F.col(qcol(i)), types[i], F.col(dcol(j)))))
             else:
                 exprs.append(F.lit(None).cast(k.data_type).alias(dcol(j)))
             bound[k.name] = dcol(j)
@@ -160,6 +172,7 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
             exprs.append(v.alias(dcol(j)))
             bound[c.name] = dcol(j)
         key_cols = [bound.get(k, None) for k in spec.key]
+        sources = {j: i for i, j in matched.items()}
         if job_reason is None:
             for j, c in enumerate(spec.columns):
                 if c.name not in bound:
@@ -168,6 +181,9 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
                     continue
                 col = F.col(dcol(j))
                 conds = []
+                i = sources[j]
+                if not _exact(types[i], c.data_type):
+                    conds.append(_changed(F.col(qcol(i)), types[i], col))
                 if not c.nullable:
                     conds.append(col.isNull())
                 if c.max_length is not None and isinstance(

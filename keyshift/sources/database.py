@@ -11,7 +11,9 @@ from __future__ import annotations
 import re
 from contextlib import contextmanager
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyshift.session import EXACT_ARITHMETIC, sql_conf, unique_name
 from keyshift.sources.history import HistorySpec, snapshot
@@ -22,6 +24,29 @@ def _ident(text: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", text)
 
 
+def parsed(spark: SparkSession, query: str):
+    """The query's parsed plan; nothing is looked up or run."""
+    return spark._jsparkSession.sessionState().sqlParser().parsePlan(query)
+
+
+def check_read_only(spark: SparkSession, query: str) -> None:
+    """Raise ``ValueError`` unless ``query`` is one statement that only reads.
+
+    Only such a statement can stand as a subquery. A closing semicolon and comments after it are
+    allowed, as they are in a statement of its own.
+    """
+    ending = re.compile(r"(?:;|\s|--[^\n]*|/\*(?:(?!\*/).)*\*/)+\Z", re.S)
+    ends = [m.start() for m in re.finditer(";", query) if ending.match(query, m.start())]
+    for text in (query, *(query[:end] for end in ends)):
+        try:
+            parsed(spark, f"SELECT * FROM (\n{text}\n)")
+            return
+        except ParseException as e:
+            error = e
+    parsed(spark, query)  # text that is no statement at all fails with its own message
+    raise ValueError("a source query must be a single statement that only reads") from error
+
+
 class Database:
     """A named set of tables, with new table versions written below ``warehouse``.
 
@@ -136,6 +161,20 @@ class Database:
         self.repoint(table, self.write_version(table, df))
         return self.read(table)
 
+    def _check_history(self, query: str, as_of) -> None:
+        plain = re.sub(r"'(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/", " ", query, flags=re.S)
+        for table in self.tables():
+            if not re.search(rf"\b(?:from|join)\s+(?:[\w`]+(?:\s+(?:as\s+)?\w+)?\s*,\s*)*"
+                             rf"`?{re.escape(table)}\b", plain, re.I):
+                continue
+            history = self.histories.get(table)
+            if history is None:
+                raise ValueError(f"{table} keeps no history; it cannot be read as of {as_of}")
+            first = self.read(history.table).agg(
+                F.unix_micros(F.min(history.commit_ts))).first()[0]
+            if first is not None and as_of.timestamp() * 1_000_000 < first:
+                raise ValueError(f"the history of {table} starts after {as_of}")
+
     # --- queries ------------------------------------------------------------------------------
     @contextmanager
     def scope(self, as_of=None):
@@ -166,7 +205,14 @@ class Database:
             spark.catalog.setCurrentDatabase(previous)
 
     def sql(self, query: str, as_of=None) -> DataFrame:
-        """Run Spark SQL with this database's tables under their own names."""
+        """Run a query (never a statement that writes) with this database's tables by name.
+
+        With ``as_of``, every table in the query is read at that one time. It is an error to name a
+        table without history, or a time before a named table's history starts.
+        """
+        check_read_only(self.spark, query)
+        if as_of is not None:
+            self._check_history(query, as_of)
         self._ensure_named(query, as_of)
         with self.scope(as_of), sql_conf(self.spark, EXACT_ARITHMETIC):
             return self.spark.sql(query)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from keyshift.session import EXACT_ARITHMETIC, sql_conf
-from keyshift.sources.database import Database
+from keyshift.sources.database import Database, parsed
 
 
 @dataclass
@@ -18,87 +17,38 @@ class SourceBatch:
     unnamed: set[int] = field(default_factory=set)
 
 
-def _split_top_level(text: str) -> list[str]:
-    items, depth, start = [], 0, 0
-    for i, ch in enumerate(text):
-        if ch in "([{":
-            depth += 1
-        elif ch in ")]}":
-            depth -= 1
-        elif ch == "," and depth == 0 and text[i + 1: i + 2] == " ":
-            items.append(text[start:i].strip())
-            start = i + 2
-    items.append(text[start:].strip())
-    return items
+def _select_list(plan) -> list[str]:
+    """Kinds of the items that a parsed query selects (those of its first part, for a UNION)."""
+    while plan is not None:
+        kind = plan.getClass().getSimpleName()
+        if kind in ("Project", "Aggregate"):
+            items = plan.projectList() if kind == "Project" else plan.aggregateExpressions()
+            return [items.apply(i).getClass().getSimpleName() for i in range(items.size())]
+        plan = plan.children().apply(0) if plan.children().size() else None
+    return []
 
 
-def _bracket_body(text: str, start: int) -> str:
-    depth = 0
-    for i in range(start, len(text)):
-        if text[i] == "[":
-            depth += 1
-        elif text[i] == "]":
-            depth -= 1
-            if depth == 0:
-                return text[start + 1: i]
-    return text[start + 1:]
-
-
-def _output_list(parsed_plan: str) -> list[str] | None:
-    """Items of the first projection (or aggregate output list) of a parsed plan."""
-    for raw in parsed_plan.splitlines():
-        line = raw.lstrip(" :+-")
-        if line.startswith("'Project ["):
-            return _split_top_level(_bracket_body(line, line.index("[")))
-        if line.startswith("'Aggregate ["):
-            first = line.index("[")
-            body = _bracket_body(line, first)
-            second = line.find("[", first + len(body) + 2)
-            return _split_top_level(_bracket_body(line, second)) if second > 0 else None
-    return None
-
-
-def unnamed_columns(db_or_spark, query: str, df: DataFrame) -> set[int]:
+def unnamed_columns(spark: SparkSession, query: str, df: DataFrame) -> set[int]:
     """Positions of result columns that the query did not name.
 
-    Spark invents a name for an unaliased expression. It marks computed ones in the column
-    metadata, but not literals or casts, so the parsed plan from ``EXPLAIN EXTENDED`` is read too:
-    there such a column appears as ``unresolvedalias(...)``.
+    Spark invents a name for an unaliased expression. It marks computed ones in the column's
+    metadata, but not literals or casts, which only the parsed select list shows. Items after a
+    ``*`` are counted from the end; between two of them only marked columns are found.
     """
     found = {i for i, f in enumerate(df.schema.fields)
              if f.metadata.get("__autoGeneratedAlias") == "true" or f.name == ""}
-    spark = db_or_spark.spark if isinstance(db_or_spark, Database) else db_or_spark
-    runner = db_or_spark.sql if isinstance(db_or_spark, Database) else spark.sql
-    try:
-        text = runner("EXPLAIN EXTENDED " + query).first()[0]
-    except Exception:
-        return found
-    marker = "== Parsed Logical Plan =="
-    if marker not in text:
-        return found
-    parsed = text.split(marker, 1)[1].split("== Analyzed Logical Plan ==", 1)[0]
-    items = _output_list(parsed.strip())
-    if not items:
-        return found
-    n = len(df.schema.fields)
-    stars = [i for i, it in enumerate(items) if it == "*" or it.endswith(".*") or it.endswith("*]")]
-    for i, it in enumerate(items):
-        if not it.startswith("unresolvedalias("):
-            continue
-        if not stars or i < stars[0]:
-            found.add(i)
-        elif len(stars) == 1 and i > stars[0]:
-            found.add(n - (len(items) - i))
-    return {p for p in found if 0 <= p < n}
+    items = _select_list(parsed(spark, query))
+    stars = [i for i, kind in enumerate(items) if "Star" in kind]
+    for i, kind in enumerate(items):
+        if kind == "UnresolvedAlias":
+            if not stars or i < stars[0]:
+                found.add(i)
+            elif i > stars[-1]:
+                found.add(len(df.columns) - len(items) + i)
+    return found
 
 
 def run_source_query(source: Database, query: str, as_of=None) -> SourceBatch:
     """Run the job's query in ``source`` (as of a time if given) and find unnamed columns."""
     df = source.sql(query, as_of=as_of)
-    if as_of is None:
-        unnamed = unnamed_columns(source, query, df)
-    else:
-        with source.scope(as_of), sql_conf(source.spark, EXACT_ARITHMETIC):
-            unnamed = unnamed_columns(source.spark, query, df)
-    return SourceBatch(df, unnamed)
-
+    return SourceBatch(df, unnamed_columns(source.spark, query, df))

@@ -70,6 +70,7 @@ class TableSpec:
         missing = [k for k in self.key if k.lower() not in self._by_lower]
         if missing:
             raise ValueError(f"key columns {missing} are not columns of {self.name}")
+        object.__setattr__(self, "key", tuple(self._by_lower[k.lower()].name for k in self.key))
 
     @property
     def schema(self) -> T.StructType:
