@@ -15,7 +15,6 @@ from keyshift.jobs.common import (
 from keyshift.operators.report import mutation_line
 from keyshift.plans.job import CopyJob, JobResult, run_job
 from keyshift.sources.database import Database
-from keyshift.sources.split import read_in_splits
 from keyshift.spec import ALREADY_EXISTS, TableSpec, WriteMode
 
 SHARED_QUERY = f"SELECT {', '.join(SHARED_COLUMNS)} FROM accounts"
@@ -93,21 +92,19 @@ def sync_replica_mirror(spark: SparkSession, estate: str) -> DataFrame:
         report_path=report, failure_path=failures)).table
 
 
-def _copy_into_new(spark: SparkSession, estate: str, spec: TableSpec, query: str | None,
-                   mode: WriteMode, *, batch: DataFrame | None = None,
-                   name: str = "target") -> JobResult:
-    core = core_database(spark, estate)
-    target = empty_database(spark, {spec.name: spec}, [spec.name], name)
+def _copy_into_new(spark: SparkSession, core: Database, spec: TableSpec, query: str,
+                   mode: WriteMode) -> JobResult:
+    target = empty_database(spark, {spec.name: spec}, [spec.name], "target")
     report, failures = job_logs(target, f"copy-{spec.name}")
     return run_job(spark, CopyJob(
-        table=spec.name, mode=mode, source=core, destination=target, query=query, batch=batch,
+        table=spec.name, mode=mode, source=core, destination=target, query=query,
         report_path=report, failure_path=failures))
 
 
 def copy_ledger_to_new_database(spark: SparkSession, estate: str) -> DataFrame:
     """The whole ledger copied into an empty, identically declared table of a new database."""
     core = core_database(spark, estate)
-    return _copy_into_new(spark, estate, core.specs["ledger_entries"],
+    return _copy_into_new(spark, core, core.specs["ledger_entries"],
                           "SELECT * FROM ledger_entries", WriteMode.INSERT).table
 
 
@@ -115,18 +112,18 @@ def rekey_ledger_entries(spark: SparkSession, estate: str) -> DataFrame:
     """Ledger entries copied with entry numbers times 100 and 'batch' replaced by 'bulk'."""
     core = core_database(spark, estate)
     return _copy_into_new(
-        spark, estate, core.specs["ledger_entries"],
+        spark, core, core.specs["ledger_entries"],
         "SELECT account_id, entry_no * 100 AS entry_no, amount, currency, kind, posted_at, "
         "value_date, REPLACE(memo, 'batch', 'bulk') AS memo, ref_hash, meta, labels "
         "FROM ledger_entries", WriteMode.INSERT).table
 
 
-def partitioned_read_copy(spark: SparkSession, estate: str, splits: int = 8) -> DataFrame:
-    """Accounts read in key-range splits and inserted into an empty table declared like it."""
+def partitioned_read_copy(spark: SparkSession, estate: str) -> DataFrame:
+    """Accounts inserted into an empty table declared like it. Spark splits the scan itself, by
+    ``spark.sql.files.maxPartitionBytes``; every row arrives once whatever the splits."""
     core = core_database(spark, estate)
-    batch = read_in_splits(core.read("accounts"), "account_id", splits)
-    return _copy_into_new(spark, estate, core.specs["accounts"], None, WriteMode.INSERT,
-                          batch=batch).table
+    return _copy_into_new(spark, core, core.specs["accounts"], "SELECT * FROM accounts",
+                          WriteMode.INSERT).table
 
 
 def carry_scalar_types(spark: SparkSession, estate: str) -> DataFrame:
@@ -136,7 +133,7 @@ def carry_scalar_types(spark: SparkSession, estate: str) -> DataFrame:
             if c not in ("settings", "tags", "login_days")]
     schema = core.read("accounts").select(*cols).schema
     spec = TableSpec.from_schema("scalars", schema, ["account_id"])
-    return _copy_into_new(spark, estate, spec, f"SELECT {', '.join(cols)} FROM accounts",
+    return _copy_into_new(spark, core, spec, f"SELECT {', '.join(cols)} FROM accounts",
                           WriteMode.INSERT_OR_UPDATE).table
 
 
@@ -145,7 +142,7 @@ def carry_arrays(spark: SparkSession, estate: str) -> DataFrame:
     core = core_database(spark, estate)
     schema = core.read("accounts").select("account_id", "tags", "login_days").schema
     spec = TableSpec.from_schema("arrays", schema, ["account_id"])
-    return _copy_into_new(spark, estate, spec, "SELECT account_id, tags, login_days FROM accounts",
+    return _copy_into_new(spark, core, spec, "SELECT account_id, tags, login_days FROM accounts",
                           WriteMode.INSERT).table
 
 
@@ -163,11 +160,17 @@ def write_destination_table(spark: SparkSession, estate: str) -> DataFrame:
 def reject_unknown_columns(spark: SparkSession, estate: str) -> DataFrame:
     """SELECT * copied into the replica, which lacks login_days: every row is UNKNOWN_COLUMN,
     still reported, and the replica is unchanged."""
-    result = copy_to_replica(spark, estate, WriteMode.INSERT_OR_UPDATE, "SELECT * FROM accounts")
+    core = core_database(spark, estate)
+    replica = replica_database(spark, estate, core.specs)
+    result = copy_to_replica(spark, estate, WriteMode.INSERT_OR_UPDATE, "SELECT * FROM accounts",
+                             core=core, replica=replica)
+    report, _ = job_logs(replica, f"copy-{WriteMode.INSERT_OR_UPDATE.word}")
+    reported = (spark.read.text(report).select(F.sha2("value", 256).alias("_line")).distinct()
+                .withColumn("_found", F.lit(True)))
     line = mutation_line(result.conformed, "replica_accounts")
-    return result.outcomes.select(
-        F.col("_q0").alias("account_id"), F.col("_reason").alias("reason"),
-        line.isNotNull().alias("reported"))
+    return (result.outcomes.withColumn("_line", F.sha2(line, 256)).join(reported, "_line", "left")
+            .select(F.col("_q0").alias("account_id"), F.col("_reason").alias("reason"),
+                    F.coalesce("_found", F.lit(False)).alias("reported")))
 
 
 def reject_bad_values(spark: SparkSession, estate: str) -> DataFrame:

@@ -18,7 +18,7 @@ from keyshift.spec import WriteMode
 # Closure requests count as approved when their status, trimmed and without case, is 'approved'.
 APPROVED_CLOSURES = (
     "SELECT DISTINCT account_id FROM closure_requests "
-    "WHERE lower(trim(status)) = 'approved' AND account_id IS NOT NULL")
+    r"WHERE lower(regexp_replace(status, r'^\s+|\s+$', '')) = 'approved' AND account_id IS NOT NULL")
 REVERSAL_KEYS = "SELECT account_id, entry_no FROM ledger_entries WHERE kind = 'reversal'"
 REVERSAL_KEYS_SWAPPED = "SELECT entry_no, account_id FROM ledger_entries WHERE kind = 'reversal'"
 OLD_LEDGER_KEYS = (

@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 
 from keyshift.functions.convert import boolean_from_text, decimal_from_text
 from keyshift.jobs.common import core_database, job_logs
+from keyshift.operators.conform import SOURCE_LINE
 from keyshift.plans.job import CopyJob, JobResult, run_job
 from keyshift.spec import APPLIED, WriteMode
 
 
 def convert_imports(imports: DataFrame) -> DataFrame:
-    """Feed rows as account rows, plus ``_convertible`` (both text fields converted)."""
+    """Feed rows as account rows, plus ``_convertible`` (both text fields converted) and the feed
+    row as JSON, which lets a rejected row be repaired from the failure log."""
     balance, balance_ok = decimal_from_text(F.col("balance_text"))
     active, active_ok = boolean_from_text(F.col("is_active_text"))
     return imports.select(
         "account_id", "handle", "display_name", "email",
         balance.alias("balance"), active.alias("is_active"), "settings", "tags",
         F.col("received_at").alias("created_at"),
-        (balance_ok & active_ok).alias("_convertible"))
+        (balance_ok & active_ok).alias("_convertible"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias(SOURCE_LINE))
 
 
 def convert_import_values(spark: SparkSession, estate: str) -> DataFrame:

@@ -19,7 +19,7 @@ from keyshift.streaming.apply import run_stream
 APPLIED_VERSIONS = "_applied_versions"
 
 
-def _stream_of(spark: SparkSession, db: Database, table: str, files_per_batch: int = 1):
+def _stream_of(spark: SparkSession, db: Database, table: str, files_per_batch: int = 100):
     path = db.location(table).rstrip("/")
     schema = db.read(table).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -33,7 +33,7 @@ def _stream_of(spark: SparkSession, db: Database, table: str, files_per_batch: i
 
 
 def apply_change_batch(spark: SparkSession, replica: Database, changes: DataFrame,
-                       batch_id: int, logs: str) -> None:
+                       batch: tuple[str, int], logs: str) -> None:
     """Apply one micro-batch of account changes to the replica.
 
     Per key only the newest change of the batch counts, and only if it is newer by
@@ -67,7 +67,7 @@ def apply_change_batch(spark: SparkSession, replica: Database, changes: DataFram
             old = replica.read(APPLIED_VERSIONS).join(versions.select("account_id"),
                                                        "account_id", "left_anti")
             versions = old.unionByName(versions)
-        replica.publish(APPLIED_VERSIONS, versions)
+        replica.publish(APPLIED_VERSIONS, versions, batch)
     finally:
         newer.unpersist()
 
@@ -75,8 +75,8 @@ def apply_change_batch(spark: SparkSession, replica: Database, changes: DataFram
 def replicate_changes(spark: SparkSession, changes: DataFrame, replica: Database,
                       checkpoint: str) -> None:
     """Drain a streaming DataFrame of account changes into the replica."""
-    run_stream(spark, changes, replica, "apply_changes",
-               lambda df, bid, logs: apply_change_batch(spark, replica, df, bid, logs),
+    run_stream(changes, replica, APPLIED_VERSIONS, "apply_changes",
+               lambda df, batch, logs: apply_change_batch(spark, replica, df, batch, logs),
                checkpoint)
 
 
@@ -90,33 +90,41 @@ def stream_apply_changes(spark: SparkSession, estate: str) -> DataFrame:
     return replica.read("replica_accounts")
 
 
+def import_accounts(spark: SparkSession, feed: DataFrame, core: Database, checkpoint: str) -> None:
+    """Drain a streaming DataFrame of import rows into accounts."""
+    def handle(rows: DataFrame, batch: tuple[str, int], logs: str) -> None:
+        run_job(spark, CopyJob(table="accounts", mode=WriteMode.INSERT, destination=core,
+                               batch=convert_imports(rows), valid_column="_convertible",
+                               report_path=f"{logs}/report", failure_path=f"{logs}/failures",
+                               stream_batch=batch))
+
+    run_stream(feed, core, "accounts", "import_feed", handle, checkpoint)
+
+
 def stream_import_feed(spark: SparkSession, estate: str) -> DataFrame:
     """The account import feed inserted into accounts as it arrives."""
     core = core_database(spark, estate)
-    source = _stream_of(spark, core, "account_imports")
+    import_accounts(spark, _stream_of(spark, core, "account_imports"), core,
+                    f"{core.warehouse}/_checkpoints/import_feed")
+    return core.read("accounts")
 
-    def handle(df: DataFrame, batch_id: int, logs: str) -> None:
-        run_job(spark, CopyJob(table="accounts", mode=WriteMode.INSERT, destination=core,
-                               batch=convert_imports(df), valid_column="_convertible",
-                               report_path=f"{logs}/report", failure_path=f"{logs}/failures"))
 
-    run_stream(spark, source, core, "import_feed", handle,
-               f"{core.warehouse}/_checkpoints/import_feed")
-    return core.read("accounts")
+def delete_closed(spark: SparkSession, requests: DataFrame, core: Database,
+                  checkpoint: str) -> None:
+    """Drain a streaming DataFrame of closure requests, deleting the approved accounts."""
+    def handle(rows: DataFrame, batch: tuple[str, int], logs: str) -> None:
+        approved = F.lower(strip_space(F.col("status"))) == "approved"
+        keys = rows.where(approved & F.col("account_id").isNotNull()).select("account_id")
+        run_job(spark, CopyJob(table="accounts", mode=WriteMode.DELETE, destination=core,
+                               batch=keys, report_path=f"{logs}/report",
+                               failure_path=f"{logs}/failures", stream_batch=batch))
+
+    run_stream(requests, core, "accounts", "closure_deletes", handle, checkpoint)
 
 
 def stream_closure_deletes(spark: SparkSession, estate: str) -> DataFrame:
     """Accounts deleted as closure requests are approved, reading the requests as a stream."""
     core = core_database(spark, estate)
-    source = _stream_of(spark, core, "closure_requests")
-
-    def handle(df: DataFrame, batch_id: int, logs: str) -> None:
-        keys = (df.where((F.lower(strip_space(F.col("status"))) == "approved") & F.col("account_id").isNotNull())
-                .select("account_id"))
-        run_job(spark, CopyJob(table="accounts", mode=WriteMode.DELETE, destination=core,
-                               batch=keys, report_path=f"{logs}/report",
-                               failure_path=f"{logs}/failures"))
-
-    run_stream(spark, source, core, "closure_deletes", handle,
-               f"{core.warehouse}/_checkpoints/closure_deletes")
+    delete_closed(spark, _stream_of(spark, core, "closure_requests"), core,
+                  f"{core.warehouse}/_checkpoints/closure_deletes")
     return core.read("accounts")

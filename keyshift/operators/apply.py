@@ -7,12 +7,15 @@ they count as applied and overwritten.
 
 Plan shape (``dest`` may be far larger than the batch):
 
-* winners: ``groupBy(key).agg(min(_row_id))`` over the valid rows; partial aggregation keeps a
-  hot key from concentrating in one task before the shuffle;
-* existence (INSERT, UPDATE, INSERT_OR_UPDATE): only the key columns of ``dest`` are read;
-* apply: INSERT is a union, UPDATE / INSERT_OR_UPDATE a left join of ``dest`` with the accepted
-  rows, REPLACE / DELETE an anti join plus a union. No full outer join, so ``dest`` is never
-  shuffled when the batch side is broadcast.
+* verdicts: which rows are not applied as they stand (a key that is there or not, a repeated key)
+  is settled on keys and row numbers alone. The other columns of the batch take no part, and rows
+  rejected before never enter. ``groupBy(key)`` aggregates before its shuffle, so a hot key does not
+  gather in one task;
+* existence: only the key columns of ``dest`` are read;
+* apply: the accepted rows are the batch minus the verdicts, by row number, which has no hot values.
+  INSERT is a union, UPDATE / INSERT_OR_UPDATE a left join of ``dest`` with the accepted rows,
+  REPLACE / DELETE an anti join plus a union. No full outer join, so ``dest`` is never shuffled when
+  the batch side is broadcast.
 
 Broadcasts are used only when the batch's measured size (:class:`BatchStats`) is under
 ``spark.sql.autoBroadcastJoinThreshold``; otherwise the joins are planned as shuffles on the key
@@ -21,21 +24,26 @@ and adaptive execution may still switch them or split skewed partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyshift.operators.conform import ROW_ID, Conformed
 from keyshift.spec import ALREADY_EXISTS, BAD_VALUE, NOT_FOUND, WriteMode
 
+# Verdict on a row that counts as applied but whose key another row of the batch also writes.
+OVERWRITTEN = "OVERWRITTEN"
+
 
 @dataclass(frozen=True)
 class BatchStats:
-    """Measured size of a staged batch: rows and approximate bytes."""
+    """Measured size of a staged batch: rows, approximate bytes, and those of its keys."""
 
     rows: int
     bytes: int
+    key_bytes: int
 
 
 @dataclass
@@ -82,84 +90,113 @@ def _dest_row(c: Conformed, src: DataFrame) -> DataFrame:
         for col in c.spec.columns])
 
 
-def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = None) -> MutationPlan:
-    """Classify every row of ``c`` against ``dest`` and build the destination after the job."""
+def _present_keys(dest: DataFrame, dest_keys: list[str], names: list[str], keys: DataFrame,
+                  key_names: list[str], small_keys: bool) -> DataFrame:
+    """Keys of ``dest``; with few keys in the batch, only those that it has, to be broadcast."""
+    present = dest.select(*[F.col(k).alias(n) for k, n in zip(dest_keys, names)])
+    if not small_keys:
+        return present
+    return F.broadcast(_join(present, F.broadcast(keys), names, key_names, "left_semi"))
+
+
+def _verdicts(c: Conformed, dest: DataFrame, dest_keys: list[str], small_keys: bool) -> DataFrame:
+    """``_row`` and ``_verdict`` of the valid rows that are not applied as they stand."""
+    mode, n = c.mode, range(len(dest_keys))
+    kn, gn, en = [f"_k{i}" for i in n], [f"_g{i}" for i in n], [f"_e{i}" for i in n]
+    rows = c.df.where(F.col("_reason0").isNull()).select(
+        F.col(ROW_ID).alias("_row"), *[F.col(k).alias(a) for k, a in zip(c.key_cols, kn)])
+    groups = rows.groupBy(*[F.col(k).alias(g) for k, g in zip(kn, gn)]).agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_times"))
+
+    later = F.col("_row") != F.col("_first")
+    exists = F.coalesce(F.col("_exists"), F.lit(False))
+    if mode is WriteMode.INSERT:
+        refused, verdict = exists, F.when(exists | later, F.lit(ALREADY_EXISTS))
+    elif mode is WriteMode.UPDATE:
+        refused = ~exists
+        verdict = F.when(refused, F.lit(NOT_FOUND)).when(later, F.lit(OVERWRITTEN))
+    elif mode is WriteMode.INSERT_OR_UPDATE and c.missing_required:
+        # a new key would get NULL in a NOT NULL column that the batch does not supply
+        refused = ~exists
+        verdict = F.when(refused, F.lit(BAD_VALUE)).when(later, F.lit(OVERWRITTEN))
+    else:
+        refused, verdict = None, F.when(later, F.lit(OVERWRITTEN))
+
+    if refused is None:
+        groups = groups.where(F.col("_times") > 1)
+    else:
+        present = _present_keys(dest, dest_keys, en, rows.select(*kn), kn, small_keys)
+        groups = (_join(groups, present.withColumn("_exists", F.lit(True)), gn, en, "left")
+                  .where(refused | (F.col("_times") > 1)))
+    return (_join(rows, _maybe_broadcast(groups, small_keys), kn, gn, "inner")
+            .select("_row", verdict.alias("_verdict")).where(F.col("_verdict").isNotNull()))
+
+
+def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = None,
+                   keep: Callable[[DataFrame], tuple[DataFrame, BatchStats]] | None = None
+                   ) -> MutationPlan:
+    """Classify every row of ``c`` against ``dest`` and build the destination after the job.
+
+    ``keep`` stores a DataFrame and returns it with its measured size. The verdicts go through it,
+    so that the new table, the failure log and the counts do not each work them out again.
+    """
     spec, mode = c.spec, c.mode
-    spark = dest.sparkSession
-    limit = broadcast_limit(spark)
-    small = stats is not None and 0 <= stats.bytes <= limit
-    small_keys = stats is not None and 0 <= stats.rows * 16 * max(1, len(spec.key)) <= limit
+    limit = broadcast_limit(dest.sparkSession)
+    small = stats is not None and stats.bytes <= limit
+    small_keys = stats is not None and stats.key_bytes <= limit
 
     dest = dest.select(*[F.col(col.name).cast(col.data_type).alias(col.name)
                          for col in spec.columns])
     dest_keys = [k.name for k in spec.key_columns()]
     kn = [f"_k{i}" for i in range(len(spec.key))]
     b = c.df
-    valid = b.where(F.col("_reason0").isNull())
 
     if c.job_reason is not None:
         # nothing in the batch can be applied: the destination stays as it is
         return MutationPlan(b.withColumn("_reason", F.col("_reason0")), dest, None)
 
+    valid = b.where(F.col("_reason0").isNull())
     if mode is WriteMode.DELETE:
         outcomes = b.withColumn("_reason", F.col("_reason0"))
         doomed = valid.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)])
         new = _join(dest, _maybe_broadcast(doomed, small_keys), dest_keys, kn, "left_anti")
         return MutationPlan(outcomes, new, None)
 
-    winners = valid.groupBy(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)]).agg(
-        F.min(ROW_ID).alias("_winner"))
-    needs_exists = mode in (WriteMode.INSERT, WriteMode.UPDATE, WriteMode.INSERT_OR_UPDATE)
-    if needs_exists:
-        en = [f"_e{i}" for i in range(len(spec.key))]
-        existing = dest.select(*[F.col(k).alias(e) for k, e in zip(dest_keys, en)])
-        if small_keys:
-            # read dest keys against the broadcast batch keys; no shuffle of dest
-            hit = _join(existing, F.broadcast(winners.select(*kn)), en, kn, "left_semi")
-            hit = hit.withColumn("_exists", F.lit(True))
-            winners = _join(winners, F.broadcast(hit), kn, en, "left")
-        else:
-            winners = _join(winners, existing.withColumn("_exists", F.lit(True)), kn, en, "left")
-        winners = winners.drop(*en).withColumn("_exists", F.coalesce("_exists", F.lit(False)))
-    joined = _join(b, _maybe_broadcast(winners, small_keys), c.key_cols, kn, "left").drop(*kn)
-
-    exists = F.col("_exists") if needs_exists else F.lit(None).cast("boolean")
-    bad = F.col("_bad")
-    if mode is WriteMode.INSERT:
-        reason: Column = F.when(exists, F.lit(ALREADY_EXISTS)).when(
-            F.col(ROW_ID) != F.col("_winner"), F.lit(ALREADY_EXISTS))
-    elif mode is WriteMode.UPDATE:
-        reason = F.when(~exists, F.lit(NOT_FOUND))
-    elif mode is WriteMode.INSERT_OR_UPDATE and c.missing_required:
-        # a new key would get NULL in a NOT NULL column it does not supply
-        reason = F.when(~exists, F.lit(BAD_VALUE))
-        bad = F.when(F.col("_reason0").isNull() & ~exists,
-                     F.array(*[F.lit(m) for m in c.missing_required])).otherwise(bad)
-    else:
-        reason = F.lit(None).cast("string")
-    outcomes = (joined.withColumn("_reason", F.coalesce(F.col("_reason0"), reason))
-                .withColumn("_bad", bad))
-    accepted = outcomes.where(F.col("_reason").isNull() & (F.col(ROW_ID) == F.col("_winner")))
+    verdicts, few = _verdicts(c, dest, dest_keys, small_keys), False
+    if keep is not None:
+        verdicts, size = keep(verdicts)
+        few = size.bytes <= limit
+    verdicts = _maybe_broadcast(verdicts, few)
+    same_row = F.col(ROW_ID) == F.col("_row")
+    reason = F.coalesce("_reason0", F.when(F.col("_verdict") != OVERWRITTEN, F.col("_verdict")))
+    outcomes = b.join(verdicts, same_row, "left").withColumn("_reason", reason)
+    if mode is WriteMode.INSERT_OR_UPDATE and c.missing_required:
+        outcomes = outcomes.withColumn("_bad", F.when(
+            F.col("_verdict") == BAD_VALUE, F.array(*[F.lit(m) for m in c.missing_required]))
+            .otherwise(F.col("_bad")))
+    outcomes = outcomes.drop("_row", "_verdict")
+    accepted = valid.join(verdicts, same_row, "left_anti")
+    keys = accepted.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)])
 
     if mode is WriteMode.INSERT:
         new = dest.unionByName(_dest_row(c, accepted))
     elif mode is WriteMode.REPLACE:
-        gone = accepted.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)])
-        kept = _join(dest, _maybe_broadcast(gone, small_keys), dest_keys, kn, "left_anti")
+        kept = _join(dest, _maybe_broadcast(keys, small_keys), dest_keys, kn, "left_anti")
         new = kept.unionByName(_dest_row(c, accepted))
     else:
-        updates = accepted if mode is WriteMode.UPDATE else accepted.where(F.col("_exists"))
         changed = [col.name for col in spec.columns
                    if col.name in c.bound and col.name not in spec.key]
         un = {name: f"_u{j}" for j, name in enumerate(changed)}
-        upd = updates.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)],
-                             *[F.col(c.bound[name]).alias(un[name]) for name in changed],
-                             F.lit(True).alias("_hit"))
+        upd = accepted.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)],
+                              *[F.col(c.bound[name]).alias(un[name]) for name in changed],
+                              F.lit(True).alias("_hit"))
         merged = _join(dest, _maybe_broadcast(upd, small), dest_keys, kn, "left")
         new = merged.select(*[
             (F.when(F.col("_hit"), F.col(un[col.name])).otherwise(F.col(col.name))
              if col.name in un else F.col(col.name)).alias(col.name)
             for col in spec.columns])
-        if mode is WriteMode.INSERT_OR_UPDATE:
-            new = new.unionByName(_dest_row(c, accepted.where(~F.col("_exists"))))
+        if mode is WriteMode.INSERT_OR_UPDATE and not c.missing_required:
+            en = [f"_e{i}" for i in range(len(spec.key))]
+            present = _present_keys(dest, dest_keys, en, keys, kn, small_keys)
+            new = new.unionByName(_dest_row(c, _join(accepted, present, c.key_cols, en, "left_anti")))
     return MutationPlan(outcomes, new, accepted)

@@ -20,14 +20,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyshift.operators.apply import BatchStats, plan_mutations
 from keyshift.operators.checks import SchemaCheckError, check_batch_schema
-from keyshift.operators.conform import ROW_ID, Conformed, conform, qcol
+from keyshift.operators.conform import SOURCE_LINE, Conformed, conform, qcol
 from keyshift.operators.report import mutation_line, render_batch, write_lines
 from keyshift.session import scratch_path
 from keyshift.sources.database import Database
@@ -53,6 +52,7 @@ class CopyJob:
     report_path: str | None = None
     failure_path: str | None = None
     valid_column: str | None = None
+    stream_batch: tuple[str, int] | None = None  # recorded together with the new table version
 
 
 @dataclass
@@ -75,24 +75,28 @@ class JobResult:
                            F.col("_reason").alias("reason"), F.col("_bad").alias("bad_columns"))
 
     def failure_lines(self) -> DataFrame:
-        return (self.outcomes.where(F.col("_reason").isNotNull())
-                .select(mutation_line(self.conformed, self.conformed.spec.name).alias("line")))
-
-
-def _size_estimate(schema: T.StructType) -> F.Column:
-    parts = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
-        elif isinstance(f.dataType, T.ArrayType):
-            parts.append(F.coalesce(F.size(c), F.lit(0)) * 16)
-        else:
-            parts.append(F.lit(8))
-    total = parts[0] if parts else F.lit(0)
-    for p in parts[1:]:
-        total = total + p
-    return total.cast("long")
+        """One line per rejected row: the mutation, or the reason and the row's source line."""
+        line = mutation_line(self.conformed, self.conformed.spec.name)
+        if SOURCE_LINE in self.outcomes.columns:
+            line = F.concat_ws(" ", "_reason", SOURCE_LINE)
+        return self.outcomes.where(F.col("_reason").isNotNull()).select(line.alias("line"))
+
+
+def _size_estimate(schema: T.StructType, names: list[str]) -> F.Column:
+    total = F.lit(0).cast("long")
+    for name in names:
+        c, kind = F.col(f"`{name}`"), schema[name].dataType
+        texts = (T.StringType, T.BinaryType)
+        if isinstance(kind, texts):
+            total += F.coalesce(F.octet_length(c), F.lit(0))
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, texts):
+            total += F.coalesce(F.aggregate(
+                c, F.lit(0).cast("long"),
+                lambda sum_, x: sum_ + F.coalesce(F.octet_length(x), F.lit(0)) + 16), F.lit(0))
+        elif isinstance(kind, T.ArrayType):
+            total += F.greatest(F.size(c), F.lit(0)) * 16
+        total += 16
+    return total
 
 
 def _storable(df: DataFrame) -> DataFrame:
@@ -109,16 +113,19 @@ def _storable(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def stage(spark: SparkSession, df: DataFrame, label: str = "batch") -> tuple[DataFrame, BatchStats]:
+def stage(spark: SparkSession, df: DataFrame, label: str = "batch",
+          keys: list[str] | None = None) -> tuple[DataFrame, BatchStats]:
     """Write ``df`` once to the shared scratch folder and read it back, measuring its size."""
     path = scratch_path(spark, label)
     df = _storable(df)
     obs = Observation(label)
     measured = df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.coalesce(F.sum(_size_estimate(df.schema)), F.lit(0)).alias("bytes"))
+                          *[F.coalesce(F.sum(_size_estimate(df.schema, names)), F.lit(0)).alias(what)
+                            for what, names in (("bytes", df.columns), ("key_bytes", keys or []))])
     measured.write.parquet(path)
     metrics = obs.get
-    return spark.read.parquet(path), BatchStats(int(metrics["rows"]), int(metrics["bytes"]))
+    return spark.read.parquet(path), BatchStats(
+        *[int(metrics[what]) for what in ("rows", "bytes", "key_bytes")])
 
 
 def resolve_spec(job: CopyJob) -> TableSpec:
@@ -159,8 +166,11 @@ def run_job(spark: SparkSession, job: CopyJob, *, publish: bool = True) -> JobRe
     what a job stopped just before its last step leaves behind.
     """
     mode = WriteMode.parse(job.mode)
+    version = None  # of the destination before the query reads anything
+    if not job.dry_run and job.destination is not None and job.destination.exists(job.table):
+        version = job.destination.location(job.table)
     src = source_rows(job)
-    query_df = src.df.drop(job.valid_column) if job.valid_column else src.df
+    query_df = src.df.drop(SOURCE_LINE, *[job.valid_column] if job.valid_column else [])
     check_batch_schema(query_df.schema, mode, src.unnamed)
     labels = list(query_df.columns)
 
@@ -172,27 +182,24 @@ def run_job(spark: SparkSession, job: CopyJob, *, publish: bool = True) -> JobRe
     spec = resolve_spec(job)
     conformed = conform(src.df, spec, mode, job.valid_column)
     # bound columns that merely rename a query column are not stored twice
-    staged, stats = stage(spark, conformed.without_renames())
+    keys = [conformed.renames.get(k, k) for k in conformed.key_cols if k is not None]
+    staged, stats = stage(spark, conformed.without_renames(), keys=keys)
     c = replace(conformed, df=conformed.with_renames(staged))
     report = staged.select(mutation_line(c, job.table).alias("line"))
     write_lines(report, job.report_path)
 
-    dest = job.destination.read(job.table)
-    plan = plan_mutations(c, dest, stats)
-    outcomes = plan.outcomes.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # when the whole batch is rejected the destination keeps its current version
-        changes = c.job_reason is None
-        new_version = job.destination.write_version(job.table, plan.new_dest) if changes else None
-        result = JobResult(mode, labels, report, outcomes, None, {}, c)
-        if job.failure_path:
-            write_lines(result.failure_lines(), job.failure_path)
-        if publish and new_version is not None:
-            job.destination.repoint(job.table, new_version)
-        result.table = job.destination.read(job.table)
-        result.counts = {
-            (r[0] or APPLIED): int(r[1])
-            for r in outcomes.groupBy("_reason").count().collect()}
-    finally:
-        outcomes.unpersist()
+    db = job.destination
+    plan = plan_mutations(c, db.read(job.table), stats, lambda df: stage(spark, df, "verdicts"))
+    result = JobResult(mode, labels, report, plan.outcomes, None, {}, c)
+    # a batch that is empty or wholly rejected leaves the destination's version in place
+    new_version = None
+    if job.stream_batch or (stats.rows and c.job_reason is None):
+        new_version = db.write_version(job.table, plan.new_dest, job.stream_batch)
+    if job.failure_path:
+        write_lines(result.failure_lines(), job.failure_path)
+    result.counts = {(r[0] or APPLIED): int(r[1])
+                     for r in plan.outcomes.groupBy("_reason").count().collect()}
+    if publish and new_version is not None:
+        db.repoint(job.table, new_version, replaces=version)
+    result.table = db.read(job.table)
     return result

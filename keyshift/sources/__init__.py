@@ -1,12 +1,11 @@
-"""Sources: databases of keyed tables, source queries, point-in-time reads, split reads."""
+"""Sources: databases of keyed tables, source queries, point-in-time reads."""
 
 from keyshift.sources.database import Database
 from keyshift.sources.history import (
     HistorySpec, keys_live_at, latest_changes, parse_read_time, snapshot)
 from keyshift.sources.query import SourceBatch, run_source_query, unnamed_columns
-from keyshift.sources.split import read_in_splits
 
 __all__ = [
     "Database", "HistorySpec", "SourceBatch", "keys_live_at", "latest_changes",
-    "parse_read_time", "read_in_splits", "run_source_query", "snapshot", "unnamed_columns",
+    "parse_read_time", "run_source_query", "snapshot", "unnamed_columns",
 ]

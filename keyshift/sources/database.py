@@ -9,6 +9,7 @@ table or the complete new one, and a job may read the table it writes.
 from __future__ import annotations
 
 import re
+import zlib
 from contextlib import contextmanager
 
 from pyspark.errors import ParseException
@@ -47,18 +48,29 @@ def check_read_only(spark: SparkSession, query: str) -> None:
     raise ValueError("a source query must be a single statement that only reads") from error
 
 
+class ChangedMeanwhile(RuntimeError):
+    """Another job switched the table to a new version after this one had read it."""
+
+
+def applied_batches(location: str) -> dict[str, int]:
+    """Last micro-batch of each stream that the table version at ``location`` holds."""
+    return {name: int(n) for name, n in re.findall(r"~(\w+)-(\d+)", location.rsplit("/", 1)[-1])}
+
+
 class Database:
     """A named set of tables, with new table versions written below ``warehouse``.
 
-    ``name`` is a label (for example a project/instance/database triple); the catalog namespace
-    gets a unique suffix so that several jobs in one session keep separate databases.
+    ``name`` is a label (for example a project/instance/database triple). The catalog namespace
+    follows from name and warehouse, so a database opened again with both has its tables as the
+    last job left them, for as long as the catalog lasts (a Hive metastore outlives the session).
+    Attaching files under the name of a table that is there already changes nothing.
     """
 
     def __init__(self, spark: SparkSession, name: str, warehouse: str):
         self.spark = spark
         self.label = name
-        self.namespace = _ident(unique_name(name)).lower()
         self.warehouse = warehouse.rstrip("/")
+        self.namespace = f"{_ident(name)}_{zlib.crc32(self.warehouse.encode()):08x}".lower()
         self.specs: dict[str, TableSpec] = {}
         self.histories: dict[str, HistorySpec] = {}
         # tables known by path but not yet registered in the catalog (registered on first use)
@@ -97,6 +109,8 @@ class Database:
         if lazy:
             self.pending[table] = path
             return
+        if self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
+            return
         schema = self.spark.read.parquet(path).schema
         self.spark.catalog.createTable(
             f"{self.namespace}.{table}", path=path, source="parquet", schema=schema)
@@ -139,26 +153,47 @@ class Database:
                 return r.data_type
         raise KeyError(table)
 
-    def write_version(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as a new, not yet visible version of ``table``; returns its folder."""
-        path = f"{self.warehouse}/{table}/{unique_name('v')}"
+    def last_batch(self, table: str, stream: str) -> int:
+        """The last micro-batch of ``stream`` that ``table`` holds, -1 if none."""
+        if not self.exists(table):
+            return -1
+        return applied_batches(self.location(table)).get(stream, -1)
+
+    def write_version(self, table: str, df: DataFrame,
+                      batch: tuple[str, int] | None = None) -> str:
+        """Write ``df`` as a new, not yet visible version of ``table``; returns its folder.
+
+        ``batch``, a stream's name and micro-batch number, becomes part of the folder's name, so the
+        switch to the new version also records that the batch is done.
+        """
+        done = applied_batches(self.location(table)) if self.exists(table) else {}
+        if batch:
+            done[batch[0]] = batch[1]
+        marks = "".join(f"~{name}-{n}" for name, n in done.items())
+        path = f"{self.warehouse}/{table}/{unique_name('v')}{marks}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def repoint(self, table: str, path: str) -> None:
-        """Make ``table`` read the version at ``path`` (creating the table if needed)."""
-        if table in self.pending:
-            self.pending.pop(table)
-            self.attach(table, path)
-        elif self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
-        else:
+    def repoint(self, table: str, path: str, replaces: str | None = None) -> None:
+        """Make ``table`` read the version at ``path`` (creating the table if needed).
+
+        With ``replaces``, the version that the caller read, raises :class:`ChangedMeanwhile` if
+        the table no longer is that version. Catalogs offer no atomic compare-and-switch, so two
+        switches within the same few milliseconds can still pass.
+        """
+        self.pending.pop(table, None)
+        if not self.exists(table):
             self.attach(table, path)
+            return
+        if replaces is not None and self.location(table) != replaces:
+            raise ChangedMeanwhile(f"{table} changed while a job was working on it; run it again")
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
 
-    def publish(self, table: str, df: DataFrame) -> DataFrame:
+    def publish(self, table: str, df: DataFrame,
+                batch: tuple[str, int] | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``table``, switch to it and return the table."""
-        self.repoint(table, self.write_version(table, df))
+        self.repoint(table, self.write_version(table, df, batch))
         return self.read(table)
 
     def _check_history(self, query: str, as_of) -> None:

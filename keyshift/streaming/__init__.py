@@ -1,5 +1,5 @@
 """Streaming jobs: feeds applied continuously as bulk-change jobs, one per micro-batch."""
 
-from keyshift.streaming.apply import last_batch, run_stream
+from keyshift.streaming.apply import run_stream
 
-__all__ = ["last_batch", "run_stream"]
+__all__ = ["run_stream"]

@@ -2,50 +2,36 @@
 
 ``foreachBatch`` hands every micro-batch to an ordinary batch job, so a stream gets the same
 checks, reasons, reports and failure logs as a batch job. Progress is kept in the stream's
-checkpoint; a micro-batch replayed after a stop is recognised by its id, recorded in a progress
-table of the destination database after the batch's own writes, and skipped, so nothing is
-inserted or logged twice. Report and failure-log folders are per micro-batch and overwritten on
-a replay.
+checkpoint. The number of each micro-batch is committed together with the table version that holds
+it, so after a stop at any point the batch is either replayed against the old version, overwriting
+its own logs with the same lines, or skipped.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from keyshift.sources.database import Database
 
+Batch = tuple[str, int]
 
-def progress_table(name: str) -> str:
-    return f"_progress_{name}"
 
+def run_stream(source: DataFrame, db: Database, table: str, name: str,
+               handle: Callable[[DataFrame, Batch, str], None], checkpoint: str) -> None:
+    """Drain ``source`` (a streaming DataFrame) through ``handle(rows, batch, log_folder)``.
 
-def last_batch(db: Database, name: str) -> int:
-    """Id of the last micro-batch the stream ``name`` completed, -1 if none."""
-    if not db.exists(progress_table(name)):
-        return -1
-    row = db.read(progress_table(name)).agg({"batch_id": "max"}).first()
-    return -1 if row is None or row[0] is None else int(row[0])
-
-
-def mark_done(spark: SparkSession, db: Database, name: str, batch_id: int) -> None:
-    row = spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("batch_id", T.LongType())]))
-    db.publish(progress_table(name), row)
-
-
-def run_stream(spark: SparkSession, source: DataFrame, db: Database, name: str,
-               handle: Callable[[DataFrame, int, str], None], checkpoint: str) -> None:
-    """Drain ``source`` (a streaming DataFrame) through ``handle(batch, batch_id, log_base)``.
-
-    The stream runs with ``availableNow``: it processes everything present and stops.
+    ``handle`` must commit ``batch`` with its last new version of ``table``. The stream runs with
+    ``availableNow``: it processes everything present and stops. Called again with the same
+    database and checkpoint, it goes on where it stopped.
     """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(db, name):
-            return
-        handle(batch, batch_id, f"{db.warehouse}/_logs/{name}/batch={batch_id}")
-        mark_done(spark, db, name, batch_id)
+    stream = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
+
+    def each(rows: DataFrame, number: int) -> None:
+        if number > db.last_batch(table, stream):
+            handle(rows, (stream, number), f"{db.warehouse}/_logs/{stream}/batch={number}")
 
     query = (source.writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint)

@@ -13,7 +13,6 @@ from keyshift import (
 from keyshift.functions import boolean_from_text, decimal_from_text, is_valid_json_text
 from keyshift.operators.report import render_batch
 from keyshift.sources.history import HistorySpec, parse_read_time, snapshot
-from keyshift.sources.split import read_in_splits
 
 DEST = "k BIGINT, a STRING, b STRING"
 
@@ -224,14 +223,6 @@ def test_snapshot_laws(spark):
     assert at(4, h.union(later)) == at(4)  # changes after T change nothing
 
 
-def test_split_read_rows_once(spark):
-    df = spark.createDataFrame([(i * 7919 - 300000,) for i in range(200)] + [(None,)], "k BIGINT")
-    want = sorted(df.collect(), key=repr)
-    for splits in (1, 3, 8, 500):
-        assert sorted(read_in_splits(df, "k", splits).collect(), key=repr) == want
-    assert sorted(read_in_splits(df, "k", 4, lower=0, upper=10).collect(), key=repr) == want
-
-
 def test_apply_plan_has_no_python_or_nested_loops(spark):
     batch = spark.createDataFrame([(1, "p"), (3, "q")], "k BIGINT, a STRING")
     dest = spark.createDataFrame(EDGE_DEST, DEST)
