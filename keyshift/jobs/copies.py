@@ -41,6 +41,19 @@ def copy_accounts_insert_only(spark: SparkSession, estate: str) -> DataFrame:
     return copy_to_replica(spark, estate, WriteMode.INSERT).table
 
 
+def copy_with_report_counts(spark: SparkSession, estate: str) -> DataFrame:
+    """Accounts inserted into the replica; how many rows were applied and rejected per reason is
+    stored beside the mutation report, for audit trails, and returned as stored."""
+    core = core_database(spark, estate)
+    replica = replica_database(spark, estate, core.specs)
+    report, failures = job_logs(replica, "copy-insert")
+    counts = report.rsplit("/", 1)[0] + "/counts"
+    run_job(spark, CopyJob(
+        table="replica_accounts", mode=WriteMode.INSERT, source=core, destination=replica,
+        query=SHARED_QUERY, report_path=report, failure_path=failures, counts_path=counts))
+    return spark.read.parquet(counts)
+
+
 def replace_replica_from_accounts(spark: SparkSession, estate: str) -> DataFrame:
     """Replica rows replaced from a narrow query: omitted columns become NULL."""
     return copy_to_replica(

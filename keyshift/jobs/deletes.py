@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from keyshift.functions.render import render_delete
 from keyshift.jobs.common import core_database, job_logs
-from keyshift.plans.job import CopyJob, run_job
+from keyshift.plans.job import CopyJob, publish_result, run_job
+from keyshift.sources.database import ChangedMeanwhile
 from keyshift.sources.query import run_source_query
 from keyshift.spec import WriteMode
 
@@ -77,3 +78,20 @@ def erase_closed_account_contacts(spark: SparkSession, estate: str) -> DataFrame
         query="SELECT account_id, NULL AS display_name, NULL AS email, NULL AS avatar, "
               f"NULL AS birth_date FROM ({APPROVED_CLOSURES})",
         report_path=report, failure_path=failures)).table
+
+
+def apply_competing_jobs(spark: SparkSession, estate: str) -> DataFrame:
+    """Credit limits doubled while closed accounts are deleted: both jobs read accounts before
+    either writes. The slower one is refused and runs again on what the faster one left."""
+    core = core_database(spark, estate)
+    double = CopyJob(table="accounts", mode=WriteMode.UPDATE, source=core, destination=core,
+                     query="SELECT account_id, credit_limit * 2 AS credit_limit FROM accounts")
+    close = CopyJob(table="accounts", mode=WriteMode.DELETE, source=core, destination=core,
+                    query=APPROVED_CLOSURES)
+    doubled = run_job(spark, double, publish=False)
+    run_job(spark, close)
+    try:
+        publish_result(double, doubled)
+    except ChangedMeanwhile:
+        run_job(spark, double)
+    return core.read("accounts")

@@ -51,6 +51,7 @@ class CopyJob:
     dry_run: bool = False
     report_path: str | None = None
     failure_path: str | None = None
+    counts_path: str | None = None  # rows applied and rejected per reason, as Parquet
     valid_column: str | None = None
     stream_batch: tuple[str, int] | None = None  # recorded together with the new table version
 
@@ -66,6 +67,8 @@ class JobResult:
     table: DataFrame | None = None
     counts: dict[str, int] = field(default_factory=dict)
     conformed: Conformed | None = None
+    new_version: str | None = None  # folder of the table after the job
+    replaces: str | None = None  # folder of the table that the job read
 
     def rejected(self) -> DataFrame:
         """Rejected rows with their original column names and types, plus ``reason`` and
@@ -199,7 +202,20 @@ def run_job(spark: SparkSession, job: CopyJob, *, publish: bool = True) -> JobRe
         write_lines(result.failure_lines(), job.failure_path)
     result.counts = {(r[0] or APPLIED): int(r[1])
                      for r in plan.outcomes.groupBy("_reason").count().collect()}
-    if publish and new_version is not None:
-        db.repoint(job.table, new_version, replaces=version)
+    if job.counts_path:
+        rows = spark.createDataFrame(list(result.counts.items()), "outcome string, rows bigint")
+        rows.coalesce(1).write.mode("overwrite").parquet(job.counts_path)
+    result.new_version, result.replaces = new_version, version
+    if publish:
+        publish_result(job, result)
     result.table = db.read(job.table)
     return result
+
+
+def publish_result(job: CopyJob, result: JobResult) -> None:
+    """Switch the destination to the job's result.
+
+    Raises :class:`~keyshift.sources.database.ChangedMeanwhile` if another job was faster.
+    """
+    if result.new_version is not None:
+        job.destination.repoint(job.table, result.new_version, replaces=result.replaces)

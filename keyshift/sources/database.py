@@ -205,6 +205,8 @@ class Database:
             history = self.histories.get(table)
             if history is None:
                 raise ValueError(f"{table} keeps no history; it cannot be read as of {as_of}")
+            if history.starts is not None and as_of < history.starts:
+                raise ValueError(f"the history of {table} starts after {as_of}")
             first = self.read(history.table).agg(
                 F.unix_micros(F.min(history.commit_ts))).first()[0]
             if first is not None and as_of.timestamp() * 1_000_000 < first:

@@ -51,7 +51,8 @@ def parse_read_time(text: str | datetime, now: datetime | None = None,
 
 @dataclass(frozen=True)
 class HistorySpec:
-    """Layout of a change-history table."""
+    """Layout of a change-history table. ``starts`` is the earliest time it can be read at; by
+    default that of its first change."""
 
     table: str
     key: tuple[str, ...]
@@ -59,6 +60,7 @@ class HistorySpec:
     commit_ts: str = "commit_ts"
     seq: str = "change_seq"
     tombstone: str = "deleted"
+    starts: datetime | None = None
 
     @property
     def order(self) -> Column:
@@ -83,6 +85,18 @@ def latest_changes(history: DataFrame, spec: HistorySpec, as_of: datetime | None
     return latest.select(*spec.key, *[F.col(f"_last.{c}").alias(c) for c in carried])
 
 
+def trimmed(history: DataFrame, spec: HistorySpec, start: datetime) -> DataFrame:
+    """The changes that reads from ``start`` on need, each once: all later ones, and per key the one
+    that gives its state at ``start``, unless it is a tombstone."""
+    early = F.col(spec.commit_ts) <= F.lit(start)
+    last = (history.where(early).groupBy(*spec.key)
+            .agg(F.max_by(F.struct(F.col(spec.seq), is_tombstone(spec).alias("dead")), spec.order)
+                 .alias("_last"))
+            .where(~F.col("_last.dead")).select(F.col(f"_last.{spec.seq}").alias(spec.seq)))
+    kept = history.where(early).join(last, spec.seq, "left_semi")
+    return kept.unionByName(history.where(~early)).dropDuplicates([spec.seq])
+
+
 def is_tombstone(spec: HistorySpec) -> Column:
     return F.coalesce(F.col(spec.tombstone), F.lit(False))
 

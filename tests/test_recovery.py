@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 
 from keyshift import (
     BatchStats, ColumnSpec, CopyJob, Database, TableSpec, conform, plan_mutations, run_job)
-from keyshift.jobs import history, streams
+from keyshift.jobs import copies, deletes, history, streams
 from keyshift.session import scratch_path
 from keyshift.sources.database import ChangedMeanwhile
 from keyshift.spec import WriteMode
-from tests.rows import spark_rows
+from tests.rows import assert_same_rows, spark_rows
 
 ACCOUNTS = "account_id BIGINT, handle STRING, balance DECIMAL(38,9), created_at TIMESTAMP"
 FEED = ("account_id BIGINT, handle STRING, display_name STRING, email STRING, balance_text STRING, "
@@ -130,3 +130,35 @@ def test_repeated_keys_are_settled_on_narrow_rows(spark, tmp_path):
     assert len(seen) == 1 and "_d1" not in seen[0].split("Relation")[0]
     assert "Exchange hashpartitioning" not in plan.new_dest._jdf.queryExecution().executedPlan().toString()
     assert spark_rows(plan.new_dest.groupBy().count()) == {(16,): 1}
+
+
+COMPETING_JOBS_SQL = """
+SELECT * REPLACE (credit_limit * 2 AS credit_limit) FROM accounts WHERE account_id NOT IN (
+  SELECT account_id FROM closure_requests WHERE account_id IS NOT NULL
+  AND lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'approved')"""
+
+TRIMMED_HISTORY_SQL = """
+WITH once AS (SELECT DISTINCT ON (change_seq) * FROM account_versions),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY account_id, commit_ts <= '2026-03-01'
+                                        ORDER BY commit_ts DESC, change_seq DESC) AS n FROM once)
+SELECT account_id, change_seq, deleted, handle, balance FROM ranked
+WHERE commit_ts > '2026-03-01' OR (n = 1 AND NOT deleted)"""
+
+
+def test_competing_jobs_lose_nothing(spark, estate):
+    assert_same_rows(deletes.apply_competing_jobs(spark, estate), COMPETING_JOBS_SQL, estate)
+
+
+def test_trimmed_history(spark, estate):
+    kept = history.trim_history_to_retention(spark, estate)
+    assert_same_rows(kept.select("account_id", "change_seq", "deleted", "handle", "balance"),
+                     TRIMMED_HISTORY_SQL, estate)
+
+
+def test_counts_beside_the_report(spark, estate):
+    counts = {r.outcome: r.rows for r in copies.copy_with_report_counts(spark, estate).collect()}
+    accounts = spark.read.parquet(f"{estate}/accounts.parquet")
+    replica = spark.read.parquet(f"{estate}/replica_accounts.parquet")
+    assert sum(counts.values()) == accounts.count()
+    assert counts["applied"] <= accounts.join(replica, "account_id", "left_anti").count()
+    assert counts["applied"] > 0 and counts["ALREADY_EXISTS"] > 0
