@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from keyshift import (
     BatchStats, ColumnSpec, CopyJob, Database, TableSpec, conform, plan_mutations, run_job)
 from keyshift.jobs import copies, deletes, history, streams
+from keyshift.jobs.oracles import COMPETING_JOBS_SQL, TRIMMED_HISTORY_SQL
 from keyshift.session import scratch_path
 from keyshift.sources.database import ChangedMeanwhile
 from keyshift.spec import WriteMode
@@ -132,27 +133,12 @@ def test_repeated_keys_are_settled_on_narrow_rows(spark, tmp_path):
     assert spark_rows(plan.new_dest.groupBy().count()) == {(16,): 1}
 
 
-COMPETING_JOBS_SQL = """
-SELECT * REPLACE (credit_limit * 2 AS credit_limit) FROM accounts WHERE account_id NOT IN (
-  SELECT account_id FROM closure_requests WHERE account_id IS NOT NULL
-  AND lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'approved')"""
-
-TRIMMED_HISTORY_SQL = """
-WITH once AS (SELECT DISTINCT ON (change_seq) * FROM account_versions),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY account_id, commit_ts <= '2026-03-01'
-                                        ORDER BY commit_ts DESC, change_seq DESC) AS n FROM once)
-SELECT account_id, change_seq, deleted, handle, balance FROM ranked
-WHERE commit_ts > '2026-03-01' OR (n = 1 AND NOT deleted)"""
-
-
 def test_competing_jobs_lose_nothing(spark, estate):
     assert_same_rows(deletes.apply_competing_jobs(spark, estate), COMPETING_JOBS_SQL, estate)
 
 
 def test_trimmed_history(spark, estate):
-    kept = history.trim_history_to_retention(spark, estate)
-    assert_same_rows(kept.select("account_id", "change_seq", "deleted", "handle", "balance"),
-                     TRIMMED_HISTORY_SQL, estate)
+    assert_same_rows(history.trim_history_to_retention(spark, estate), TRIMMED_HISTORY_SQL, estate)
 
 
 def test_counts_beside_the_report(spark, estate):
