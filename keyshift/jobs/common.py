@@ -17,7 +17,7 @@ from keyshift.spec import TableSpec, specs_from_table
 
 SOURCE_TABLES = [
     "accounts", "account_versions", "ledger_entries", "account_imports", "closure_requests",
-    "table_specs", "copy_jobs",
+    "closure_request_versions", "table_specs", "copy_jobs",
 ]
 
 # The 14 columns of an account row besides its key, in declared order (the image in history).
@@ -36,6 +36,10 @@ ACCOUNT_HISTORY = HistorySpec(
     table="account_versions", key=("account_id",), image=ACCOUNT_IMAGE,
     commit_ts="commit_ts", seq="change_seq", tombstone="deleted")
 
+CLOSURE_HISTORY = HistorySpec(
+    table="closure_request_versions", key=("request_id",),
+    image=("account_id", "status", "requested_at", "decided_at", "note"))
+
 
 def declare_all(db: Database, specs: dict[str, TableSpec]) -> Database:
     for spec in specs.values():
@@ -44,10 +48,12 @@ def declare_all(db: Database, specs: dict[str, TableSpec]) -> Database:
 
 
 def core_database(spark: SparkSession, estate: str, name: str = "core") -> Database:
-    """The source database: all estate tables, declarations, and the accounts history."""
+    """The source database: all estate tables, declarations, and the histories of accounts
+    and closure requests."""
     db = Database(spark, name, scratch_path(spark, name))
     db.attach_directory(estate, SOURCE_TABLES)
     db.add_history("accounts", ACCOUNT_HISTORY)
+    db.add_history("closure_requests", CLOSURE_HISTORY)
     return declare_all(db, specs_from_table(db.read("table_specs")))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyshift.functions.json import json_valid
+from keyshift.functions.json import json_elements_valid, json_valid
 from keyshift.functions.types import fits
 from keyshift.spec import BAD_KEY, BAD_VALUE, UNKNOWN_COLUMN, TableSpec, WriteMode
 
@@ -193,6 +193,8 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
                     conds.append(F.coalesce(_too_long(col, c.data_type, c.max_length), F.lit(False)))
                 if c.is_json and isinstance(c.data_type, T.StringType):
                     conds.append(~F.coalesce(json_valid(col), F.lit(True)))
+                elif c.is_json and isinstance(c.data_type, T.ArrayType):
+                    conds.append(~F.coalesce(json_elements_valid(col), F.lit(True)))
                 if conds:
                     cond = conds[0]
                     for x in conds[1:]:

@@ -112,6 +112,8 @@ class Database:
         if self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
             return
         schema = self.spark.read.parquet(path).schema
+        if table in self.specs:
+            schema = self.specs[table].marked(schema)
         self.spark.catalog.createTable(
             f"{self.namespace}.{table}", path=path, source="parquet", schema=schema)
 

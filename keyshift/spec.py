@@ -38,6 +38,9 @@ class WriteMode(str, Enum):
             raise ValueError(f"Unknown write mode: {text!r}") from None
 
 
+# Metadata key that marks a column of a stored table as JSON.
+JSON_METADATA_KEY = "keyshift.json"
+
 # Reason codes of rejected rows, in order of precedence.
 UNKNOWN_COLUMN = "UNKNOWN_COLUMN"
 BAD_KEY = "BAD_KEY"
@@ -84,6 +87,13 @@ class TableSpec:
         """Column by name, ignoring case."""
         return self._by_lower.get(name.lower())
 
+    def marked(self, schema: T.StructType) -> T.StructType:
+        """``schema`` with the columns that are declared as JSON marked as such."""
+        declared = [self.column(f.name) for f in schema.fields]
+        return T.StructType([
+            T.StructField(f.name, f.dataType, f.nullable, {**f.metadata, JSON_METADATA_KEY: True})
+            if c is not None and c.is_json else f for f, c in zip(schema.fields, declared)])
+
     def key_columns(self) -> list[ColumnSpec]:
         return [self._by_lower[k.lower()] for k in self.key]
 
