@@ -2,11 +2,12 @@
 
 Strict patterns with checks (octets, check digits, digit counts) give the base spans, which always
 stand. They miss numbers in a form of their own: a phone number without its plus sign, a card
-number with a slip in one digit. So a loose generator also proposes every longer run of digits,
-once as a card and once as a phone number. Boosted trees judge each proposal by its format and
-context. They learn from the corpus itself, where a proposal counts as right if it overlaps a base
-span of its kind. The threshold is set on documents kept out of training, such that selected
-proposals reach ``PRECISION``.
+number with a slip in one digit, a number right next to another. So a loose generator proposes every
+stretch of 8 to 19 digits outside the base spans that starts and ends with a group of digits, once
+as a card and once as a phone number. Boosted trees judge each proposal by its format and context.
+They learn from the corpus itself, where base spans are right for their own kind and all else is
+wrong. Thresholds are set on documents kept out of training, such that selected proposals reach
+``PRECISION``; numbers with a card's check digit have their own. Of overlapping proposals the best one stands.
 
 Everything runs as DataFrame functions and Spark's own tree ensembles. Features are small whole
 numbers, so that training reads one weighted row per combination and not one per span.
@@ -18,7 +19,7 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyshift.llm.common import broadcast_if_small, read_table, staged
@@ -39,7 +40,9 @@ PATTERNS = {
 }
 # the same patterns narrowed to texts worth a closer look
 _WORTH = {"card": r"[0-9](?:[\x20-]?[0-9]){12}"}
-NUMBER = r"\(?[0-9](?:[\x20().-]{0,3}[0-9])++"
+# what may stand between the digit groups of one number
+_JOINT = r"^[\x20().-]{1,3}$"
+MOST_GROUPS = 19
 _NUMBER_WORTH = r"[0-9](?:[\x20().-]{0,3}[0-9]){7}"
 _FEATURES = ("as_card", "digits", "marks", "groups", "brackets", "glued", "hinted")
 
@@ -87,51 +90,118 @@ def _holds(kind: str) -> Column:
 
 
 def base_spans(documents: DataFrame) -> DataFrame:
-    """Spans of the strict patterns: ``doc_id``, ``_row``, ``kind``, ``start``, ``end``."""
+    """Spans of the strict patterns: ``doc_id``, ``_row``, ``kind``, ``start``, ``end``, ``match``
+    and ``before``."""
     return reduce(DataFrame.unionAll, [
         _matches(documents, PATTERNS[kind], _WORTH.get(kind, PATTERNS[kind])).where(_holds(kind))
-        .select("doc_id", "_row", F.lit(kind).alias("kind"), "start", "end") for kind in KINDS])
+        .select("doc_id", "_row", F.lit(kind).alias("kind"), "start", "end", "match", "before")
+        for kind in KINDS])
+
+
+def _free_numbers(documents: DataFrame, base: DataFrame) -> DataFrame:
+    """Stretches of whole digit groups outside base spans, with 8 to 19 digits.
+
+    They overlap. ``_run`` numbers the runs of neighbouring groups in a text.
+    """
+    groups = _matches(documents, r"[0-9]++", _NUMBER_WORTH)
+    # a group is covered if a base span that starts before the group's end reaches into it
+    places = groups.withColumn("_at", F.col("end") - 1).withColumn("_reach", F.lit(None).cast("long"))
+    places = places.unionByName(
+        base.join(groups.select("_row").distinct(), "_row", "left_semi")
+        .select("doc_id", "_row", "start", "end", F.lit(None).cast("string").alias("match"),
+                F.lit(None).cast("string").alias("before"), F.col("start").alias("_at"),
+                F.col("end").alias("_reach")))
+    so_far = Window.partitionBy("_row").orderBy("_at", F.col("_reach").desc_nulls_last())
+    placed = (places.withColumn("_covered", F.coalesce(F.max("_reach").over(so_far), F.lit(0))
+                                > F.col("start")).where(F.col("match").isNotNull()))
+    in_text = Window.partitionBy("_row").orderBy("start")
+    apart = F.col("_covered") | ~F.col("before").rlike(_JOINT)
+    runs = (placed.withColumn("_run", F.sum(apart.cast("int")).over(in_text))
+            .where(~F.col("_covered")))
+    ahead = Window.partitionBy("_row", "_run").orderBy("start").rowsBetween(0, MOST_GROUPS - 1)
+    words = F.transform(F.slice("_ahead", 1, F.col("_n")), lambda g, i: F.when(
+        i == 0, g["match"]).otherwise(F.concat(g["before"], g["match"])))
+    opening = F.when(F.col("match").contains(")"), F.regexp_extract("before", r"\+?\(?$", 0)
+                     ).otherwise(F.regexp_extract("before", r"\+$", 0))
+    return (runs.withColumn("_ahead", F.collect_list(F.struct("end", "match", "before")).over(ahead))
+            .withColumn("_n", F.explode(F.sequence(F.lit(1), F.size("_ahead"))))
+            .withColumn("match", F.array_join(words, ""))
+            .where(F.length(_digits()).between(8, 19))
+            .withColumn("_opening", opening)
+            .select("doc_id", "_row", "_run", (F.col("start") - F.length("_opening")).alias("start"),
+                    F.element_at("_ahead", F.col("_n"))["end"].alias("end"),
+                    F.concat("_opening", "match").alias("match"),
+                    F.expr("left(before, length(before) - length(_opening))").alias("before")))
 
 
 def proposals(documents: DataFrame, base: DataFrame) -> DataFrame:
-    """Longer numbers, proposed as card and as phone, with features and overlaps.
+    """Numbers, proposed as card and as phone, with features.
 
-    ``right`` tells whether a base span of the proposed kind overlaps, ``taken`` whether any does.
+    These are the base spans of numbers, from which the trees learn, and all free numbers.
+    ``right`` tells whether a proposal is a base span of the proposed kind, ``taken`` whether it is
+    one of any kind, ``checked`` whether it is proposed as a card and has the right check digit.
     """
-    numbers = (_matches(documents, NUMBER, _NUMBER_WORTH)
-               .where(F.length(_digits()).between(8, 19)))
-    spans = base.groupBy("_row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_b"))
-    near = F.filter(F.coalesce("_b", F.array().cast("array<struct<kind:string,start:long,end:long>>")),
-                    lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    marks = F.regexp_replace("match", "[0-9]", "")
+    numbers = (base.where(F.col("kind") != "email").withColumnRenamed("kind", "_is")
+               .where(F.length(_digits()).between(8, 19))
+               .unionByName(_free_numbers(documents, base), allowMissingColumns=True))
+    marks = F.regexp_replace(F.regexp_replace("match", r"^\+?\(?", ""), "[0-9]", "")
     hint = r"(?i)(tel|phone|call|fax|mobile|card|visa|credit)[^0-9]*$"
-    return (numbers.join(spans, "_row", "left").withColumn("_near", near)
-            .withColumn("kind", F.explode(F.array(F.lit("card"), F.lit("phone"))))
-            .select("doc_id", "_row", "kind", "start", "end",
-                    F.exists("_near", lambda b: b["kind"] == F.col("kind")).alias("right"),
-                    (F.size("_near") > 0).alias("taken"),
+    return (numbers.withColumn("kind", F.explode(F.array(F.lit("card"), F.lit("phone"))))
+            .select("doc_id", "_row", "_run", "kind", "start", "end",
+                    F.coalesce(F.col("_is") == F.col("kind"), F.lit(False)).alias("right"),
+                    F.col("_is").isNotNull().alias("taken"),
+                    ((F.col("kind") == "card") & _holds("card")).alias("checked"),
                     (F.col("kind") == "card").cast("int").alias("as_card"),
                     F.length(_digits()).alias("digits"),
                     F.least(F.length(marks), F.lit(8)).alias("marks"),
-                    F.least(F.size(F.split("match", "[^0-9]+")), F.lit(6)).alias("groups"),
+                    F.least(F.size(F.regexp_extract_all("match", F.lit("[0-9]+"), F.lit(0))),
+                            F.lit(6)).alias("groups"),
                     F.col("match").contains(")").cast("int").alias("brackets"),
                     F.col("before").rlike(r"[\p{L}0-9_=/.-]$").cast("int").alias("glued"),
                     F.col("before").rlike(hint).cast("int").alias("hinted")))
 
 
+def _best_apart(scored: DataFrame) -> DataFrame:
+    """The best of overlapping proposals: with a right check digit, then likelier, then longer."""
+    rank = F.struct((~F.col("checked")).alias("unchecked"), (-F.col("_p")).alias("unlikely"),
+                    (F.col("start") - F.col("end")).alias("short"), "start", "end", "kind")
+    chosen = F.array_sort(F.collect_list(rank))
+    return (scored.groupBy("doc_id", "_row", "_run").agg(chosen.alias("_ranked"))
+            .withColumn("_best", F.explode(F.aggregate(
+                "_ranked", F.slice("_ranked", 1, 0),
+                lambda kept, x: F.when(
+                    F.exists(kept, lambda k: (k["start"] < x["end"]) & (k["end"] > x["start"])),
+                    kept).otherwise(F.concat(kept, F.array(x))))))
+            .select("doc_id", "_row", "_best.kind", "_best.start", "_best.end"))
+
+
 def _vector() -> Column:
     return array_to_vector(F.array(*[F.col(f).cast("double") for f in _FEATURES]))
 
 
-def fit_selector(proposed: DataFrame,
-                 precision: float = PRECISION) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees over all proposals, and the threshold that reaches ``precision``.
+def _threshold(scored: list[Row], precision: float) -> float:
+    """The least probability from which on ``precision`` is reached; above 1 if there is none."""
+    threshold, total, right = 2.0, 0.0, 0.0
+    for r in scored:
+        total, right = total + r["n"], right + r["ok"]
+        if right >= precision * total:
+            threshold = r["p"]
+    return threshold
+
+
+def fit_selector(proposed: DataFrame, precision: float = PRECISION
+                 ) -> tuple[GBTClassificationModel, float, float] | None:
+    """Boosted trees over all proposals, and the thresholds that reach ``precision``.
 
-    One document in five sets the threshold and takes no part in training. None if there are too
-    few proposals, if all are right or all wrong, or if no threshold is precise enough.
+    The first threshold holds for any proposal, the second for those with a right check digit.
+    One document in five sets them and takes no part in training. Free numbers with a right check
+    digit have no label, as only their neighbours keep them from being base spans. None if there are too few
+    proposals, if all are right or all wrong, or if no threshold is precise enough.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    cells = staged(proposed.groupBy(*_FEATURES, F.coalesce(held_out, F.lit(False)).alias("held"),
+    labelled = proposed.where(F.col("taken") | ~F.col("checked"))
+    cells = staged(labelled.groupBy(*_FEATURES, "checked",
+                                    F.coalesce(held_out, F.lit(False)).alias("held"),
                                     F.col("right").cast("double").alias("label"))
                    .agg(F.count(F.lit(1)).cast("double").alias("weight"))
                    .withColumn("features", _vector()), "span-features")
@@ -141,16 +211,11 @@ def fit_selector(proposed: DataFrame,
         return None
     model = GBTClassifier(weightCol="weight", maxIter=8, maxDepth=3, seed=1).fit(
         cells.where(~F.col("held")).coalesce(1))
-    scored = (model.transform(cells.where("held"))
-              .groupBy(vector_to_array("probability")[1].alias("p"))
-              .agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("ok"))
-              .orderBy(F.desc("p")).collect())
-    threshold, total, right = None, 0.0, 0.0
-    for r in scored:
-        total, right = total + r["n"], right + r["ok"]
-        if right >= precision * total:
-            threshold = r["p"]
-    return None if threshold is None else (model, threshold)
+    judged = model.transform(cells.where("held")).withColumn("p", vector_to_array("probability")[1])
+    thresholds = [_threshold(those.groupBy("p").agg(
+        F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("ok"))
+        .orderBy(F.desc("p")).collect(), precision) for those in (judged, judged.where("checked"))]
+    return None if min(thresholds) > 1 else (model, *thresholds)
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
@@ -162,17 +227,15 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     """
     base = staged(base_spans(documents), "base-spans")
     proposed = staged(proposals(documents, base), "proposed-spans")
-    found = base.withColumn("base", F.lit(True))
+    found = base.drop("match", "before").withColumn("base", F.lit(True))
     selector = fit_selector(proposed)
     if selector is None:
         return found
-    model, threshold = selector
+    model, threshold, if_checked = selector
     scored = (model.transform(proposed.where(~F.col("taken")).withColumn("features", _vector()))
               .withColumn("_p", vector_to_array("probability")[1])
-              .where(F.col("_p") >= threshold))
-    # a number proposed as both kinds keeps the likelier one
-    best = scored.groupBy("doc_id", "_row", "start", "end").agg(F.max_by("kind", "_p").alias("kind"))
-    return found.unionByName(best.withColumn("base", F.lit(False)))
+              .where((F.col("_p") >= threshold) | F.col("checked") & (F.col("_p") >= if_checked)))
+    return found.unionByName(_best_apart(scored).withColumn("base", F.lit(False)))
 
 
 def redact(documents: DataFrame, spans: DataFrame | None = None) -> DataFrame:

@@ -94,6 +94,23 @@ def test_trees_find_phone_numbers_without_plus(spark):
     assert {(r.doc_id, r.kind) for r in found} == {(n, "phone") for n in range(100, 800, 100)}
 
 
+def luhn(number):
+    digits = [int(d) for d in str(number)][::-1]
+    return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
+
+
+def test_numbers_next_to_others_are_found(spark):
+    # made-up numbers; the last two texts hold two cards side by side, and a phone before an address
+    cards = [n for n in range(4111111111110000, 4111111111119999) if luhn(n)]
+    texts = [f"paid with {n} today" for n in cards[:500]]
+    texts += [f"dial +1 (555) 555-{1000 + n} now" for n in range(500)]
+    texts += [f"order {10**8 + 7919 * n} sent" for n in range(300)]
+    texts += [f"x {cards[500]} {cards[501]} y", "x +1 (555) 555-4081 10.137.223.204 y"]
+    found = personal.personal_spans(documents(spark, texts)).where("not base").collect()
+    assert {(r.doc_id, r.kind, r.start, r.end) for r in found} == {
+        (1301, "card", 2, 18), (1301, "card", 19, 35), (1302, "phone", 2, 19)}
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     def text(n):
         parts = [prose(f"{n}-{k}", 8) for k in range(5)]
