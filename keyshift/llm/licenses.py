@@ -5,14 +5,18 @@ aligned with a notice's template: words that occur once in both are anchors, the
 run of anchors is kept, and the gaps between them are aligned in the same way. The share of the
 template's words that find a partner is its coverage, which decides.
 
-A template that is covered to a share ``c`` has lost at most ``1 - c`` of its words. So at least one
-of its longest words remains if one more is looked for than may be lost, and only stretches around
-those are aligned.
+Many notices differ only in the license's name, variant or version. A template marks these phrases
+with braces, and they must stand in the text word for word.
+
+Only stretches around a marked phrase are aligned. A template without one that is covered to a share
+``c`` has lost at most ``1 - c`` of its words, so at least one of its longest words remains if one
+more is looked for than may be lost.
 """
 
 from __future__ import annotations
 
 import bisect
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -28,20 +32,23 @@ _EDGES = b"!\"'(),-.:;?[]<>*#/"
 # Notices by which works name their license, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+        "Licensed under the {Apache License}, Version {2.0}.",
+        "Licensed under the {Apache License}, Version {2.0} (the \"License\"); you may not use this "
         "file except in compliance with the License."],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-4.0": ["Licensed under {CC BY 4.0}."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
+    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4.0}."],
+    "GPL-2.0": ["This work is licensed under the {GNU General Public License}, version {2}."],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the {GNU General Public License}, version {3}.",
         "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License"],
+        "of the {GNU General Public License} as published by the Free Software Foundation, either "
+        "version {3} of the License"],
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the {MIT} License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files"],
 }
@@ -93,13 +100,26 @@ class NoticeScanner:
 
     def __init__(self, notices: dict[str, list[str]], least_coverage: float):
         self.least = least_coverage
-        self.templates = [(name, _bare(text.encode())) for name, those in notices.items()
-                          for text in those]
-        self.hooks: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for t, (_, words) in enumerate(self.templates):
+        self.templates: list[tuple[str, list[bytes], list[tuple[int, int]]]] = []
+        # by the longest word of a phrase: template, place of the phrase, place of the word in it
+        self.hooks: dict[bytes, list[tuple[int, int, int, list[bytes]]]] = defaultdict(list)
+        for t, (name, text) in enumerate((n, text) for n, those in notices.items()
+                                         for text in those):
+            words: list[bytes] = []
+            marked = []
+            for i, part in enumerate(re.split(r"[{}]", text)):
+                start = len(words)
+                words += [w for w in _bare(part.encode()) if w]
+                if i % 2:
+                    marked.append((start, len(words)))
+            self.templates.append((name, words, marked))
             lost = int(len(words) * (1 - least_coverage) + 1e-9)
-            for i in sorted(range(len(words)), key=lambda i: -len(words[i]))[:lost + 1]:
-                self.hooks[words[i]].append((t, i))
+            sought = [max(marked, key=lambda m: sum(map(len, words[slice(*m)])))] if marked else [
+                (i, i + 1) for i in sorted(range(len(words)), key=lambda i: -len(words[i]))[:lost + 1]]
+            for a, b in sought:
+                phrase = words[a:b]
+                k = max(range(b - a), key=lambda k: len(phrase[k]))
+                self.hooks[phrase[k]].append((t, a, k, phrase))
 
     def scan(self, text: bytes) -> list[tuple[str, int, int, float]]:
         """License, first word, end (exclusive) and coverage of each notice, in text order."""
@@ -107,15 +127,23 @@ class NoticeScanner:
         if not any(hook in lowered for hook in self.hooks):
             return []
         words = _bare(text)
-        starts = {(t, p - i) for p, w in enumerate(words) if w in self.hooks
-                  for t, i in self.hooks[w]}
+        starts = {(t, p - k - a) for p, w in enumerate(words) if w in self.hooks
+                  for t, a, k, phrase in self.hooks[w]
+                  if p >= k and words[p - k:p - k + len(phrase)] == phrase}
+        present = set(words)
+        shared = {t: sum(w in present for w in self.templates[t][1]) for t in {t for t, _ in starts}}
         found = []
         for t, start in starts:
-            name, template = self.templates[t]
+            name, template, marked = self.templates[t]
+            if shared[t] < self.least * len(template):
+                continue
             slack = len(template) // 4 + 1
             first = max(0, start - slack)
             pairs = patience_alignment(template, words[first:start + len(template) + slack])
-            if len(pairs) >= self.least * len(template):
+            at = dict(pairs)
+            named = all(a in at and all(at.get(i) == at[a] + i - a for i in range(a, b))
+                        for a, b in marked)
+            if named and len(pairs) >= self.least * len(template):
                 found.append((len(pairs), name, first + pairs[0][1], first + pairs[-1][1] + 1,
                               len(pairs) / len(template)))
         kept: list[tuple[str, int, int, float]] = []
@@ -129,7 +157,8 @@ def scan_notices(documents: DataFrame, notices: dict[str, list[str]] | None = No
                  least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """License notices in each whole text: ``doc_id``, ``n_notices`` and ``notices``.
 
-    Of overlapping notices the one with more words in common stands. ``start`` and ``end`` count
+    ``notices`` has templates by license; phrases in braces must occur word for word. Of overlapping
+    notices the one with more words in common stands. ``start`` and ``end`` count
     words between white space. Null and empty texts have no notices. Every input row gives a row;
     extra columns are not read.
     """

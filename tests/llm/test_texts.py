@@ -167,3 +167,18 @@ def test_license_notices(spark):
     rows = licenses.scan_notices(documents(spark, texts)).orderBy("doc_id").collect()
     found = [[(n.license, n.start, n.end) for n in r.notices] for r in rows]
     assert found == [[]] * len(ODD) + [[("GPL-3.0", 120, 131)], [("MIT", 0, 5)], []]
+
+
+def licenses_in(text):
+    scanner = licenses.NoticeScanner(licenses.NOTICES, licenses.LEAST_COVERAGE)
+    return [n[0] for n in scanner.scan(text.encode())]
+
+
+def test_notices_that_differ_in_the_name_only():
+    assert licenses_in("Released under the BSD License. Released under the Apache License.") == []
+    assert licenses_in("Licensed under CC BY 4.0. Then: licensed under CC BY-SA 4.0.") == [
+        "CC-BY-4.0", "CC-BY-SA-4.0"]
+    assert licenses_in("This work is licensed under the GNU General Public License, version 2.") == [
+        "GPL-2.0"]
+    assert licenses_in("Licensed under the Apache License, Version 1.1.") == []
+    assert licenses_in("Licensed under the Apache License 2.0") == ["Apache-2.0"]
