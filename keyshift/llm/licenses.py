@@ -6,7 +6,8 @@ run of anchors is kept, and the gaps between them are aligned in the same way. T
 template's words that find a partner is its coverage, which decides.
 
 Many notices differ only in the license's name, variant or version. A template marks these phrases
-with braces, and they must stand in the text word for word.
+with braces, and they must stand in the text word for word. Whole license texts are templates too,
+so that coverage tells apart licenses that begin alike.
 
 Only stretches around a marked phrase are aligned. A template without one that is covered to a share
 ``c`` has lost at most ``1 - c`` of its words, so at least one of its longest words remains if one
@@ -19,6 +20,7 @@ import bisect
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,29 +31,63 @@ from keyshift.llm.common import read_table, split_words, texts
 LEAST_COVERAGE = 0.8
 _EDGES = b"!\"'(),-.:;?[]<>*#/"
 
-# Notices by which works name their license, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": [
+# What tells a whole license text from others that share most of its words; may be empty.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0,",
+    "BSD-2-Clause": "",
+    "BSD-3-Clause": "endorse or promote products",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2,",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3,",
+    "ISC": "",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1,",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3,",
+    "MIT": "",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+_GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"),
+        "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"),
+        "AGPL-3.0": ("Affero General", "3")}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _whole_text(name: str, title: str) -> str:
+    text = " ".join(files("keyshift.llm").joinpath("license_texts", f"{name}.txt")
+                    .read_text("utf-8").split())
+    return text.replace(title, f"{{{title}}}", 1) if title else text
+
+
+def _notices() -> dict[str, list[str]]:
+    """Whole texts, and notices by which works name their license, by SPDX identifier."""
+    found = defaultdict(list, {name: [_whole_text(name, t)] for name, t in _TITLES.items()})
+    found["Apache-2.0"] += [
         "Licensed under the {Apache License}, Version {2.0}.",
         "Licensed under the {Apache License}, Version {2.0} (the \"License\"); you may not use this "
-        "file except in compliance with the License."],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met"],
-    "CC-BY-4.0": ["Licensed under {CC BY 4.0}."],
-    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
-    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4.0}."],
-    "GPL-2.0": ["This work is licensed under the {GNU General Public License}, version {2}."],
-    "GPL-3.0": [
-        "This work is licensed under the {GNU General Public License}, version {3}.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the {GNU General Public License} as published by the Free Software Foundation, either "
-        "version {3} of the License"],
-    "MIT": [
-        "Released under the {MIT} License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files"],
-}
+        "file except in compliance with the License."]
+    found["MPL-2.0"] += ["This Source Code Form is subject to the terms of the {Mozilla Public "
+                         "License}, v. {2.0}."]
+    for name, title in (("MIT", "MIT"), ("ISC", "ISC"), ("BSD-2-Clause", "BSD 2-Clause"),
+                        ("BSD-3-Clause", "BSD 3-Clause")):
+        found[name].append(f"Released under the {{{title}}} License.")
+    for name, (kind, version) in _GNU.items():
+        title = f"{{GNU {kind} Public License}}"
+        found[name] += [
+            f"This work is licensed under the {title}, version {{{version}}}.",
+            f"This work is licensed under the {title} {{v{version}}}.",
+            f"This program is free software: you can redistribute it and/or modify it under the "
+            f"terms of the {title} as published by the Free Software Foundation, either version "
+            f"{{{version}}} of the License"]
+    for short, long in _CREATIVE_COMMONS.items():
+        found[f"CC-{short}-4.0"] += [
+            f"Licensed under {{CC {short} 4.0}}.",
+            f"This work is licensed under a {{Creative Commons {long} 4.0}} International License."]
+    return dict(found)
+
+
+NOTICES = _notices()
 
 _SCHEMA = ("doc_id long, n_notices int, "
            "notices array<struct<license:string,start:int,end:int,coverage:double>>")

@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 from corpus import ODD, documents, prose
@@ -182,3 +183,14 @@ def test_notices_that_differ_in_the_name_only():
         "GPL-2.0"]
     assert licenses_in("Licensed under the Apache License, Version 1.1.") == []
     assert licenses_in("Licensed under the Apache License 2.0") == ["Apache-2.0"]
+
+
+def test_whole_license_texts():
+    folder = Path(licenses.__file__).with_name("license_texts")
+    whole = {f.stem: f.read_text() for f in folder.iterdir()}
+    for name, text in whole.items():
+        assert name in licenses_in(f"{prose(1)} {text} {prose(2)}")
+    assert licenses_in(whole["BSD-2-Clause"]) == ["BSD-2-Clause"]
+    assert licenses_in(whole["BSD-3-Clause"]) == ["BSD-3-Clause"]
+    # the opening words alone grant nothing
+    assert licenses_in(whole["MIT"][:250]) == []
