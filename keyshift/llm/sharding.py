@@ -4,13 +4,18 @@ The corpus is halved again and again: at each node along the metadata dimension
 documents spread widest, at the median by bytes, until there are as many leaves as shards of the
 target size. Shards are then equal in bytes and close in source, language, length and age.
 
-Equal texts form one group and go to one shard. Only a group of more than half a shard is dealt out
-in small parts, since it would unbalance the shards. Medians come from histograms that Spark sums
-up, each finer than the last around the median; the driver sees those and no documents.
+Equal texts form one group and go to one shard. Heavy groups are spread over the shards first, the
+largest to the emptiest shard, and the tree then fills each shard up with the light ones. Only a
+group of more than half a shard, or one that no shard has room for, is dealt out in small parts.
+Medians come from histograms that Spark sums
+up, each finer than the last around the median; the driver sees those and
+the sizes of heavy groups, and no documents.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +36,34 @@ def _category(name: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(name), F.col(name)), F.lit(_SCALE))
 
 
-def _placed(groups: DataFrame, shards: int) -> DataFrame:
+def _settled(groups: DataFrame, shards: int) -> tuple[DataFrame, list[float], float]:
+    """Heavy groups with their shard, the bytes free in each shard, and the bytes of a shard.
+
+    There are at most ``shards / PART`` heavy groups. Single documents cannot be dealt out and are
+    settled even where they do not fit.
+    """
+    shard = (groups.agg(F.sum("_bytes")).first()[0] or 0) / shards
+    heavy = (groups.where((F.col("_bytes") > PART * shard)
+                          & ((F.col("_bytes") <= LARGEST_GROUP * shard) | (F.col("_rows") == 1)))
+             .select(*_TEXT, "_bytes", "_rows").collect())
+    loads = [(0, i) for i in range(shards)]
+    homes = []
+    for g in sorted(heavy, key=lambda g: (-g["_bytes"], g["_hash"])):
+        load, i = loads[0]
+        if load + g["_bytes"] <= shard or g["_rows"] == 1:
+            heapq.heapreplace(loads, (load + g["_bytes"], i))
+            homes.append((*[g[c] for c in _TEXT], [i]))
+    free = [max(0.0, shard - load) for load, _ in sorted(loads, key=lambda x: x[1])]
+    return groups.sparkSession.createDataFrame(
+        homes, "_hash long, size long, text_crc32 long, _homes array<int>"), free, shard
+
+
+def _placed(groups: DataFrame, shard: float) -> DataFrame:
     """Parts of groups with their place in each dimension.
 
-    A place is a whole number below ``_SCALE`` followed by a hash that settles ties. Heavy groups
-    stand first in every dimension, so that medians fall between light ones.
+    A place is a whole number below ``_SCALE`` followed by a hash that settles ties.
     """
-    total, *ends = groups.agg(F.sum("_bytes"), F.min("size"), F.max("size"), F.min("_age"),
-                              F.max("_age")).first()
-    shard = (total or 0) / shards
+    ends = groups.agg(F.min("size"), F.max("size"), F.min("_age"), F.max("_age")).first()
     share = F.col("_bytes") / F.lit(max(shard, 1.0))
 
     def scaled(column: str, low: int | None, high: int | None) -> Column:
@@ -49,20 +73,19 @@ def _placed(groups: DataFrame, shards: int) -> DataFrame:
 
     places = {"source": F.col("_source"), "lang": F.col("_lang"),
               "length": scaled("size", *ends[:2]), "age": scaled("_age", *ends[2:])}
-    parts = F.when(share > LARGEST_GROUP, F.ceil(share / PART)).otherwise(1).cast("int")
+    parts = F.when(share > PART, F.ceil(share / PART)).otherwise(1).cast("int")
     tie = F.pmod(F.xxhash64(*_TEXT, "_part"), F.lit(_SCALE))
-    heavy = (share > PART) & (F.col("_parts") == 1)
     return (groups.withColumn("_parts", parts)
             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
             .select(*_TEXT, "_part", (F.col("_bytes") / F.col("_parts")).alias("_bytes"),
-                    *[(F.when(heavy, 0).otherwise(places[d]) * _SCALE + tie).cast("long").alias(d)
-                      for d in DIMENSIONS]))
+                    *[(places[d] * _SCALE + tie).cast("long").alias(d) for d in DIMENSIONS]))
 
 
-def _medians(nodes: DataFrame, leaves: dict[int, int]) -> dict[int, tuple[str, int]]:
+def _medians(nodes: DataFrame, leaves: dict[int, list[float]]) -> dict[int, tuple[str, int]]:
     """For each node in ``leaves``, its widest dimension and the first place of its right half.
 
-    The left half gets half of the node's leaves, rounded down, and their share of the bytes.
+    ``leaves`` has the bytes free in each of a node's leaves. The left half gets half of the leaves,
+    rounded down, and bytes in proportion to what is free in them.
     """
     ends = nodes.where(F.col("_node").isin(list(leaves))).groupBy("_node").agg(
         F.sum("_bytes").alias("_bytes"),
@@ -72,9 +95,10 @@ def _medians(nodes: DataFrame, leaves: dict[int, int]) -> dict[int, tuple[str, i
     open_: dict[int, dict] = {}
     for r in ends:
         d = max(DIMENSIONS, key=lambda d: r[f"high_{d}"] - r[f"low_{d}"])
-        n = leaves[r["_node"]]
+        free = leaves[r["_node"]]
         open_[r["_node"]] = {"by": d, "low": r[f"low_{d}"], "high": r[f"high_{d}"] + 1,
-                             "left": r["_bytes"] * (n // 2) / n, "fine": r["_bytes"] * TOLERANCE}
+                             "left": r["_bytes"] * sum(free[:len(free) // 2]) / max(sum(free), 1.0),
+                             "fine": r["_bytes"] * TOLERANCE}
     while open_:
         bins = max(4, HISTOGRAM_ROWS // len(open_))
         for s in open_.values():
@@ -122,29 +146,30 @@ def shard(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash"),
         _category("source").alias("_source"), _category("lang").alias("_lang")), "shard-rows")
     groups = rows.groupBy(*_TEXT).agg(
-        F.sum("size").alias("_bytes"), F.min("_source").alias("_source"),
+        F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_rows"), F.min("_source").alias("_source"),
         F.min("_lang").alias("_lang"), F.min("doc_id").alias("_age"))
-    nodes = staged(_placed(staged(groups, "shard-groups"), shards), "shard-parts")
-    nodes = nodes.withColumn("_node", F.lit(1).cast("long"))
-    leaves = {1: shards}
-    while any(n > 1 for n in leaves.values()):
-        cuts = _medians(nodes, {k: n for k, n in leaves.items() if n > 1})
-        if not cuts:
-            break
+    groups = staged(groups, "shard-groups")
+    settled, free, target = _settled(groups, shards)
+    light = groups.join(F.broadcast(settled), _TEXT, "left_anti")
+    nodes = staged(_placed(light, target), "shard-parts").withColumn("_node", F.lit(1).cast("long"))
+    leaves = {1: free}
+    while any(len(f) > 1 for f in leaves.values()):
+        cuts = _medians(nodes, {k: f for k, f in leaves.items() if len(f) > 1})
         table = nodes.sparkSession.createDataFrame(
-            [(k, by, at) for k, (by, at) in cuts.items()], "_node long, _by string, _at long")
+            [(k, by, at) for k, (by, at) in cuts.items()],
+            "_node long, _by string, _at long")
         place = F.coalesce(*[F.when(F.col("_by") == d, F.col(d)) for d in DIMENSIONS])
         right = F.coalesce((place >= F.col("_at")).cast("long"), F.lit(0))
         nodes = (nodes.join(F.broadcast(table), "_node", "left")
                  .withColumn("_node", F.col("_node") * 2 + right).drop("_by", "_at"))
-        leaves = {2 * k + side: n for k, total in leaves.items()
-                  for side, n in ((0, total // 2 if total > 1 else 1), (1, total - total // 2))
-                  if k in cuts or side == 0}
+        leaves = {2 * k + side: part for k, f in leaves.items()
+                  for side, part in ((0, f[:len(f) // 2] or f), (1, f[len(f) // 2:]))
+                  if len(f) > 1 or side == 0}
     names = nodes.sparkSession.createDataFrame(
         [(k, i) for i, k in enumerate(sorted(leaves))], "_node long, shard int")
     homes = staged(nodes.join(F.broadcast(names), "_node").groupBy(*_TEXT).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_part", "shard"))),
-                    lambda x: x["shard"]).alias("_homes")), "shard-homes")
+                    lambda x: x["shard"]).alias("_homes")).unionByName(settled), "shard-homes")
     part = F.pmod(F.xxhash64("doc_id"), F.size("_homes")).cast("int")
     dealt = rows.join(homes, _TEXT).select("doc_id", "size", "text_crc32",
                                            F.get("_homes", part).alias("shard"))

@@ -71,6 +71,19 @@ def test_a_huge_group_of_equal_texts_is_dealt_out(spark):
     assert max(sizes) < 1.15 * min(sizes)
 
 
+def test_shards_are_even_beside_large_groups_of_copies(spark):
+    # three groups with 5 % of all bytes each, and short texts
+    copies = [f"copy {n} " + "of a text " * 4 for n in range(3)]
+    texts = [c for c in copies for _ in range(200)] + [prose(n, 12) for n in range(3400)]
+    rows = sharding.shard(documents(spark, texts), 8).collect()
+    sizes, homes = defaultdict(int), defaultdict(set)
+    for r in rows:
+        sizes[r.shard] += r.size
+        homes[texts[r.doc_id - 1]].add(r.shard)
+    assert len(sizes) == 8 and max(sizes.values()) < 1.02 * min(sizes.values())
+    assert all(len(homes[c]) == 1 for c in copies)
+
+
 def test_personal_data_in_texts(spark):
     # all made up for the test
     texts = [None, "", "a.b@c.de_d@e.fg, x@y", "1.2.3.4.5.6.7.8 and 256.1.1.1",
