@@ -13,9 +13,12 @@ repeated 5-word windows, fails.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ MOST_CLASS_DISTANCE = 0.31
 MOST_WORD_DISTANCE = 0.44
 WINDOW = 5
 
+# Letters without case and combining marks count as lower.
 CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
 _SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(sorted(set(range(256)) - set(_SYMBOLS)))
@@ -41,10 +45,14 @@ _SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_li
            "word_distance double")
 
 
-def _class_of(byte: int) -> int:
-    char = chr(byte)
-    if byte >= 128:
-        return 0  # bytes of letters beyond ASCII, nearly all of them lower case
+_CATEGORIES = {"L": 0, "M": 0, "Lu": 1, "Lt": 1, "N": 2, "Z": 3, "P": 4, "S": 5, "C": 6}
+
+
+def _class_of(code: int) -> int:
+    char = chr(code)
+    if code >= 128:
+        category = unicodedata.category(char)
+        return _CATEGORIES.get(category, _CATEGORIES[category[0]])
     if char.islower():
         return 0
     if char.isupper():
@@ -55,16 +63,20 @@ def _class_of(byte: int) -> int:
         return 3
     if char in "!\"'(),-.:;?":
         return 4
-    return 5 if byte > 32 and byte != 127 else 6
+    return 5 if code > 32 and code != 127 else 6
 
 
-_CLASS = np.array([_class_of(b) for b in range(256)])
+@cache
+def _classes() -> np.ndarray:
+    """The class of every code point."""
+    return np.fromiter(map(_class_of, range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
 
 
 def class_histogram(text: bytes) -> np.ndarray:
-    """Bytes of a text in each of ``CLASSES``."""
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    return np.bincount(_CLASS, counts, len(CLASSES))
+    """Characters of a text in each of ``CLASSES``."""
+    codes = (np.frombuffer(text, np.uint8) if text.isascii() else
+             np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32))
+    return np.bincount(_classes()[codes], minlength=len(CLASSES))
 
 
 def bare_words(text: bytes) -> list[bytes]:

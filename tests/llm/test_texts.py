@@ -175,6 +175,15 @@ def test_quality_rules_and_divergence(spark):
     assert len(quality.judge(documents(spark, ODD), {}).collect()) == len(ODD)
 
 
+def test_symbols_beyond_ascii_are_no_letters(spark):
+    clean = [prose(n, 200, 40) for n in range(60)]
+    signs = " ".join("★" * (3 + n % 7) + "■" * (n % 5) for n in range(21))
+    table = documents(spark, [*clean, signs])
+    rows = {r.doc_id: r for r in quality.judge(table, quality.language_references(table)).collect()}
+    assert not rows[61].base_failed and not rows[61].kept
+    assert quality.class_histogram("Éé٣ «★".encode()).tolist() == [1, 1, 1, 1, 1, 1, 0]
+
+
 def test_license_notices(spark):
     texts = ODD + [f"{prose(1)} This work was licensed under GNU General Public License version 3 "
                    f"{prose(2)}", "released under the mit license", "a license to drive"]
