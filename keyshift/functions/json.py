@@ -78,6 +78,27 @@ def is_valid_json_text(text: str) -> bool:
     return True
 
 
+def object_members(text: str) -> list[tuple[str, str]] | None:
+    """Names and value texts of a JSON object's own members; None if ``text`` is no valid object."""
+    if not is_valid_json_text(text) or not text.lstrip(" \t\n\r").startswith("{"):
+        return None
+    members, depth, at = [], 0, 0
+    name = start = None
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        mark = token["mark"]
+        if depth == 1 and start is None and token["string"]:
+            name = json.loads(token["string"])
+        elif depth == 1 and mark == ":":
+            start = token.end()
+        elif depth == 1 and mark in (",", "}") and start is not None:
+            members.append((name, text[start:token.start()].strip(" \t\n\r")))
+            start = None
+        depth += (mark in ("{", "[")) - (mark in ("}", "]"))
+        at = token.end()
+    return members
+
+
 @F.pandas_udf(T.BooleanType())
 def _json_valid_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else is_valid_json_text(t)).astype("boolean")

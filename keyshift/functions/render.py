@@ -10,7 +10,7 @@ base64; arrays as ``[a,b,NULL]``. Nothing is ever truncated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,18 +21,13 @@ def _escape(s: Column) -> Column:
     return F.replace(s, F.lit("\r"), F.lit("\\r"))
 
 
-def _session_zone() -> str:
-    spark = SparkSession.getActiveSession()
-    return spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
-
-
 def render_timestamp(col: Column, dt: T.DataType) -> Column:
     """RFC 3339 UTC text of a timestamp, with 0, 3 or 6 fraction digits (the fewest exact)."""
+    wall = col
     if isinstance(dt, T.TimestampType):
-        zone = _session_zone()
-        wall = col if zone == "UTC" else F.to_utc_timestamp(col, zone)
-    else:
-        wall = col
+        # counted from 1970 without a time zone; local times are missing or double twice a year
+        seconds = (F.unix_micros(col).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+        wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     text = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     text = F.regexp_replace(text, r"\.000000$", "")
     text = F.regexp_replace(text, r"(\.[0-9]{3})000$", "$1")

@@ -34,11 +34,11 @@ SHARED_COLUMNS = (
 
 ACCOUNT_HISTORY = HistorySpec(
     table="account_versions", key=("account_id",), image=ACCOUNT_IMAGE,
-    commit_ts="commit_ts", seq="change_seq", tombstone="deleted")
+    commit_ts="commit_ts", seq="change_seq", tombstone="deleted", logged_at="logged_at")
 
 CLOSURE_HISTORY = HistorySpec(
     table="closure_request_versions", key=("request_id",),
-    image=("account_id", "status", "requested_at", "decided_at", "note"))
+    image=("account_id", "status", "requested_at", "decided_at", "note"), logged_at="logged_at")
 
 
 def declare_all(db: Database, specs: dict[str, TableSpec]) -> Database:

@@ -1,9 +1,13 @@
 """Apply a conformed batch to a destination by primary key, in one of five write modes.
 
 Every batch row ends up applied or rejected with one reason. Keys match by null-safe equality.
-Repeated keys in the batch are not de-duplicated beforehand: per key the row with the smallest
-``_row_id`` wins; in INSERT mode the other rows fail with ``ALREADY_EXISTS``, in the other modes
-they count as applied and overwritten.
+Repeated keys in the batch are not de-duplicated beforehand: per key the row with the greatest
+``_rank`` wins, if the batch has that column, and among equals the one with the smallest ``_row_id``.
+In INSERT mode the other rows fail with ``ALREADY_EXISTS``, in the other modes they count as applied
+and overwritten.
+
+A destination that is divided into parts is read and rebuilt only where the batch has keys that
+change it.
 
 Plan shape (``dest`` may be far larger than the batch):
 
@@ -30,7 +34,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyshift.operators.conform import ROW_ID, Conformed
+from keyshift.operators.conform import RANK, ROW_ID, Conformed
+from keyshift.sources.parts import Parts
 from keyshift.spec import ALREADY_EXISTS, BAD_VALUE, NOT_FOUND, WriteMode
 
 # Verdict on a row that counts as applied but whose key another row of the batch also writes.
@@ -49,11 +54,12 @@ class BatchStats:
 @dataclass
 class MutationPlan:
     """``outcomes``: every batch row with ``_reason`` (NULL when applied) and ``_bad``.
-    ``new_dest``: the destination after the job, in declared column order."""
+    ``new_dest``: the destination after the job, in declared column order; of a divided one, the
+    parts that change. ``keys``: those of the rows that were written or deleted."""
 
     outcomes: DataFrame
     new_dest: DataFrame | None
-    accepted: DataFrame | None = None
+    keys: DataFrame | None = None
 
 
 def broadcast_limit(spark) -> int:
@@ -77,7 +83,9 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def _join(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str], how: str):
+def join_keys(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str],
+              how: str) -> DataFrame:
+    """Join by null-safe equality of the keys."""
     cond = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(lkeys, rkeys)]
     return left.join(right, cond, how)
 
@@ -96,17 +104,19 @@ def _present_keys(dest: DataFrame, dest_keys: list[str], names: list[str], keys:
     present = dest.select(*[F.col(k).alias(n) for k, n in zip(dest_keys, names)])
     if not small_keys:
         return present
-    return F.broadcast(_join(present, F.broadcast(keys), names, key_names, "left_semi"))
+    return F.broadcast(join_keys(present, F.broadcast(keys), names, key_names, "left_semi"))
 
 
 def _verdicts(c: Conformed, dest: DataFrame, dest_keys: list[str], small_keys: bool) -> DataFrame:
     """``_row`` and ``_verdict`` of the valid rows that are not applied as they stand."""
     mode, n = c.mode, range(len(dest_keys))
     kn, gn, en = [f"_k{i}" for i in n], [f"_g{i}" for i in n], [f"_e{i}" for i in n]
+    ranked = [RANK] if RANK in c.df.columns else []
     rows = c.df.where(F.col("_reason0").isNull()).select(
-        F.col(ROW_ID).alias("_row"), *[F.col(k).alias(a) for k, a in zip(c.key_cols, kn)])
+        F.col(ROW_ID).alias("_row"), *ranked, *[F.col(k).alias(a) for k, a in zip(c.key_cols, kn)])
+    first = F.max_by("_row", F.struct(RANK, -F.col("_row"))) if ranked else F.min("_row")
     groups = rows.groupBy(*[F.col(k).alias(g) for k, g in zip(kn, gn)]).agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_times"))
+        first.alias("_first"), F.count(F.lit(1)).alias("_times"))
 
     later = F.col("_row") != F.col("_first")
     exists = F.coalesce(F.col("_exists"), F.lit(False))
@@ -126,41 +136,50 @@ def _verdicts(c: Conformed, dest: DataFrame, dest_keys: list[str], small_keys: b
         groups = groups.where(F.col("_times") > 1)
     else:
         present = _present_keys(dest, dest_keys, en, rows.select(*kn), kn, small_keys)
-        groups = (_join(groups, present.withColumn("_exists", F.lit(True)), gn, en, "left")
+        groups = (join_keys(groups, present.withColumn("_exists", F.lit(True)), gn, en, "left")
                   .where(refused | (F.col("_times") > 1)))
-    return (_join(rows, _maybe_broadcast(groups, small_keys), kn, gn, "inner")
+    return (join_keys(rows, _maybe_broadcast(groups, small_keys), kn, gn, "inner")
             .select("_row", verdict.alias("_verdict")).where(F.col("_verdict").isNotNull()))
 
 
 def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = None,
-                   keep: Callable[[DataFrame], tuple[DataFrame, BatchStats]] | None = None
-                   ) -> MutationPlan:
+                   keep: Callable[[DataFrame], tuple[DataFrame, BatchStats]] | None = None,
+                   parts: Parts | None = None) -> MutationPlan:
     """Classify every row of ``c`` against ``dest`` and build the destination after the job.
 
     ``keep`` stores a DataFrame and returns it with its measured size. The verdicts go through it,
-    so that the new table, the failure log and the counts do not each work them out again.
+    so that the new table, the failure log and the counts do not each work them out again. With
+    ``parts``, those of ``dest``, its other parts are left out of the result.
     """
     spec, mode = c.spec, c.mode
     limit = broadcast_limit(dest.sparkSession)
     small = stats is not None and stats.bytes <= limit
     small_keys = stats is not None and stats.key_bytes <= limit
 
-    dest = dest.select(*[F.col(col.name).cast(col.data_type).alias(col.name)
-                         for col in spec.columns])
+    def typed(rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(col.name).cast(col.data_type).alias(col.name)
+                             for col in spec.columns])
+
+    dest = typed(dest)
     dest_keys = [k.name for k in spec.key_columns()]
     kn = [f"_k{i}" for i in range(len(spec.key))]
     b = c.df
 
     if c.job_reason is not None:
         # nothing in the batch can be applied: the destination stays as it is
-        return MutationPlan(b.withColumn("_reason", F.col("_reason0")), dest, None)
+        return MutationPlan(b.withColumn("_reason", F.col("_reason0")), dest)
 
     valid = b.where(F.col("_reason0").isNull())
+    if parts is not None:
+        dest = typed(parts.holding(valid, c.key_cols))
     if mode is WriteMode.DELETE:
         outcomes = b.withColumn("_reason", F.col("_reason0"))
         doomed = valid.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)])
-        new = _join(dest, _maybe_broadcast(doomed, small_keys), dest_keys, kn, "left_anti")
-        return MutationPlan(outcomes, new, None)
+        doomed = _maybe_broadcast(doomed, small_keys)
+        gone = join_keys(dest.select(*dest_keys), doomed, dest_keys, kn, "left_semi")
+        if parts is not None:
+            dest = typed(parts.holding(gone, dest_keys))
+        return MutationPlan(outcomes, join_keys(dest, doomed, dest_keys, kn, "left_anti"), gone)
 
     verdicts, few = _verdicts(c, dest, dest_keys, small_keys), False
     if keep is not None:
@@ -177,11 +196,13 @@ def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = Non
     outcomes = outcomes.drop("_row", "_verdict")
     accepted = valid.join(verdicts, same_row, "left_anti")
     keys = accepted.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)])
+    if parts is not None:
+        dest = typed(parts.holding(keys, kn))
 
     if mode is WriteMode.INSERT:
         new = dest.unionByName(_dest_row(c, accepted))
     elif mode is WriteMode.REPLACE:
-        kept = _join(dest, _maybe_broadcast(keys, small_keys), dest_keys, kn, "left_anti")
+        kept = join_keys(dest, _maybe_broadcast(keys, small_keys), dest_keys, kn, "left_anti")
         new = kept.unionByName(_dest_row(c, accepted))
     else:
         changed = [col.name for col in spec.columns
@@ -190,7 +211,7 @@ def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = Non
         upd = accepted.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)],
                               *[F.col(c.bound[name]).alias(un[name]) for name in changed],
                               F.lit(True).alias("_hit"))
-        merged = _join(dest, _maybe_broadcast(upd, small), dest_keys, kn, "left")
+        merged = join_keys(dest, _maybe_broadcast(upd, small), dest_keys, kn, "left")
         new = merged.select(*[
             (F.when(F.col("_hit"), F.col(un[col.name])).otherwise(F.col(col.name))
              if col.name in un else F.col(col.name)).alias(col.name)
@@ -198,5 +219,5 @@ def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = Non
         if mode is WriteMode.INSERT_OR_UPDATE and not c.missing_required:
             en = [f"_e{i}" for i in range(len(spec.key))]
             present = _present_keys(dest, dest_keys, en, keys, kn, small_keys)
-            new = new.unionByName(_dest_row(c, _join(accepted, present, c.key_cols, en, "left_anti")))
-    return MutationPlan(outcomes, new, accepted)
+            new = new.unionByName(_dest_row(c, join_keys(accepted, present, c.key_cols, en, "left_anti")))
+    return MutationPlan(outcomes, new, keys.toDF(*dest_keys))

@@ -25,6 +25,8 @@ from keyshift.spec import BAD_KEY, BAD_VALUE, UNKNOWN_COLUMN, TableSpec, WriteMo
 ROW_ID = "_row_id"
 # Optional text column of a batch: the row as its source gave it, for the failure log.
 SOURCE_LINE = "_source_line"
+# Optional column of a batch: among rows with one key, the greatest wins.
+RANK = "_rank"
 
 
 def qcol(i: int) -> str:
@@ -111,7 +113,7 @@ def _conform(batch: DataFrame, spec: TableSpec, mode: WriteMode, valid: str | No
         batch = batch.select(*[F.col(f"`{c}`") for c in batch.columns if c != valid],
                              F.col(valid).alias("_valid_in"))
     has_id = ROW_ID in batch.columns
-    special = {ROW_ID, SOURCE_LINE, *extra}
+    special = {ROW_ID, SOURCE_LINE, RANK, *extra}
     fields = [f for f in batch.schema.fields if f.name not in special]
     labels = [f.name for f in fields]
     types = [f.dataType for f in fields]

@@ -10,9 +10,10 @@ Order of work:
    recomputes from the staged copy;
 4. write the mutation report (every attempted row) if a report path is set;
 5. dry run: stop here, without reading the destination;
-6. classify the rows against the destination, write the new table to a fresh folder, write the
+6. classify the rows against the destination, write the new table to a fresh folder (of a divided
+   table, the parts that change), write the changes for the table's history if it has one, write the
    failure log (rejected rows) if a path is set, and only then switch the table name to the new
-   folder. A job stopped before that switch leaves the destination as it was.
+   version. A job stopped before that switch leaves the destination as it was.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyshift.operators.apply import BatchStats, plan_mutations
+from keyshift.operators.apply import BatchStats, MutationPlan, plan_mutations
+from keyshift.operators.changes import changed_rows
 from keyshift.operators.checks import SchemaCheckError, check_batch_schema
-from keyshift.operators.conform import SOURCE_LINE, Conformed, conform, qcol
+from keyshift.operators.conform import RANK, SOURCE_LINE, Conformed, conform, qcol
+from keyshift.operators.references import reject_orphans
 from keyshift.operators.report import mutation_line, render_batch, write_lines
 from keyshift.session import scratch_path
 from keyshift.sources.database import Database
 from keyshift.sources.history import parse_read_time
+from keyshift.sources.parts import Parts
 from keyshift.sources.query import SourceBatch, run_source_query
 from keyshift.spec import APPLIED, TableSpec, WriteMode
 
@@ -53,6 +57,8 @@ class CopyJob:
     failure_path: str | None = None
     counts_path: str | None = None  # rows applied and rejected per reason, as Parquet
     valid_column: str | None = None
+    # columns of the batch that are not written: of rows with one key, the greatest wins
+    latest_by: tuple[str, ...] = ()
     stream_batch: tuple[str, int] | None = None  # recorded together with the new table version
 
 
@@ -77,6 +83,13 @@ class JobResult:
         return rows.select(*[F.col(qcol(i)).alias(n) for i, n in enumerate(self.labels)],
                            F.col("_reason").alias("reason"), F.col("_bad").alias("bad_columns"))
 
+    def rows(self) -> DataFrame:
+        """All rows with their original column names and types, and their ``outcome``: ``applied``
+        or the reason why not."""
+        return self.outcomes.select(
+            *[F.col(qcol(i)).alias(n) for i, n in enumerate(self.labels)],
+            F.coalesce("_reason", F.lit(APPLIED)).alias("outcome"))
+
     def failure_lines(self) -> DataFrame:
         """One line per rejected row: the mutation, or the reason and the row's source line."""
         line = mutation_line(self.conformed, self.conformed.spec.name)
@@ -162,6 +175,25 @@ def check_job(job: CopyJob) -> str | None:
     return None
 
 
+def _write(job: CopyJob, spec: TableSpec, plan: MutationPlan, parts: Parts | None,
+           stats: BatchStats) -> str | None:
+    """Write the destination's next version and its changes; None if nothing changes."""
+    db, table = job.destination, job.table
+    count = parts.count if parts else db.parts_wanted(table, stats.bytes)
+    if parts and not parts.touched and not job.stream_batch:
+        return None
+    if count > 1:
+        db.declare(spec)
+        path = db.write_parts(table, plan.new_dest, count, parts and parts.touched,
+                              job.stream_batch)
+    else:
+        path = db.write_version(table, plan.new_dest, job.stream_batch)
+    if table in db.histories:
+        after = db.version(table, path, parts and parts.touched)
+        db.write_changes(table, path, changed_rows(plan.keys, after, db.histories[table]))
+    return path
+
+
 def run_job(spark: SparkSession, job: CopyJob, *, publish: bool = True) -> JobResult:
     """Run one job to the end; see the module documentation for the order of work.
 
@@ -173,7 +205,10 @@ def run_job(spark: SparkSession, job: CopyJob, *, publish: bool = True) -> JobRe
     if not job.dry_run and job.destination is not None and job.destination.exists(job.table):
         version = job.destination.location(job.table)
     src = source_rows(job)
-    query_df = src.df.drop(SOURCE_LINE, *[job.valid_column] if job.valid_column else [])
+    rows = src.df
+    if job.latest_by:
+        rows = rows.withColumn(RANK, F.struct(*job.latest_by)).drop(*job.latest_by)
+    query_df = rows.drop(SOURCE_LINE, RANK, *[job.valid_column] if job.valid_column else [])
     check_batch_schema(query_df.schema, mode, src.unnamed)
     labels = list(query_df.columns)
 
@@ -183,7 +218,7 @@ def run_job(spark: SparkSession, job: CopyJob, *, publish: bool = True) -> JobRe
         return JobResult(mode, labels, report)
 
     spec = resolve_spec(job)
-    conformed = conform(src.df, spec, mode, job.valid_column)
+    conformed = conform(rows, spec, mode, job.valid_column)
     # bound columns that merely rename a query column are not stored twice
     keys = [conformed.renames.get(k, k) for k in conformed.key_cols if k is not None]
     staged, stats = stage(spark, conformed.without_renames(), keys=keys)
@@ -192,12 +227,17 @@ def run_job(spark: SparkSession, job: CopyJob, *, publish: bool = True) -> JobRe
     write_lines(report, job.report_path)
 
     db = job.destination
-    plan = plan_mutations(c, db.read(job.table), stats, lambda df: stage(spark, df, "verdicts"))
+    if c.job_reason is None and c.mode is not WriteMode.DELETE and spec.references:
+        c = reject_orphans(c, lambda parent: db.read(parent).select(*db.spec(parent).key),
+                           lambda df: stage(spark, df, "orphans")[0])
+    parts = db.parts(job.table)
+    plan = plan_mutations(c, db.read(job.table), stats, lambda df: stage(spark, df, "verdicts"),
+                          parts)
     result = JobResult(mode, labels, report, plan.outcomes, None, {}, c)
     # a batch that is empty or wholly rejected leaves the destination's version in place
     new_version = None
     if job.stream_batch or (stats.rows and c.job_reason is None):
-        new_version = db.write_version(job.table, plan.new_dest, job.stream_batch)
+        new_version = _write(job, spec, plan, parts, stats)
     if job.failure_path:
         write_lines(result.failure_lines(), job.failure_path)
     result.counts = {(r[0] or APPLIED): int(r[1])

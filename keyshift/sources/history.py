@@ -16,7 +16,7 @@ import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RFC3339 = re.compile(
@@ -51,8 +51,11 @@ def parse_read_time(text: str | datetime, now: datetime | None = None,
 
 @dataclass(frozen=True)
 class HistorySpec:
-    """Layout of a change-history table. ``starts`` is the earliest time it can be read at; by
-    default that of its first change."""
+    """Layout of a change-history table.
+
+    ``starts`` is the earliest time it can be read at, by default that of its first change.
+    ``logged_at`` names the column with the time when a change arrived, if it can be late.
+    """
 
     table: str
     key: tuple[str, ...]
@@ -61,6 +64,7 @@ class HistorySpec:
     seq: str = "change_seq"
     tombstone: str = "deleted"
     starts: datetime | None = None
+    logged_at: str | None = None
 
     @property
     def order(self) -> Column:
@@ -92,9 +96,12 @@ def trimmed(history: DataFrame, spec: HistorySpec, start: datetime) -> DataFrame
     last = (history.where(early).groupBy(*spec.key)
             .agg(F.max_by(F.struct(F.col(spec.seq), is_tombstone(spec).alias("dead")), spec.order)
                  .alias("_last"))
-            .where(~F.col("_last.dead")).select(F.col(f"_last.{spec.seq}").alias(spec.seq)))
-    kept = history.where(early).join(last, spec.seq, "left_semi")
-    return kept.unionByName(history.where(~early)).dropDuplicates([spec.seq])
+            .where(~F.col("_last.dead"))
+            .select(*spec.key, F.col(f"_last.{spec.seq}").alias(spec.seq)))
+    one = [*spec.key, spec.seq]  # changes of one job share their number
+    kept = history.where(early).join(last, one, "left_semi")
+    return (kept.unionByName(history.where(~early)).dropDuplicates(one)
+            .select(*history.columns))
 
 
 def is_tombstone(spec: HistorySpec) -> Column:
@@ -128,8 +135,6 @@ def keys_live_at(history: DataFrame, spec: HistorySpec, instants: list[datetime]
         .groupBy(*spec.key, "_bucket")
         .agg(F.max_by(is_tombstone(spec), spec.order).alias("_dead"))
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*spec.key).orderBy("_bucket")
     spans = per_bucket.withColumn(
         "_until", F.coalesce(F.lead("_bucket").over(w), F.lit(len(marks))))
@@ -144,3 +149,50 @@ def keys_live_at(history: DataFrame, spec: HistorySpec, instants: list[datetime]
             .select("as_of",
                     F.coalesce("live_keys", F.lit(0)).cast("bigint").alias("live_keys"),
                     F.coalesce("tombstoned_keys", F.lit(0)).cast("bigint").alias("tombstoned_keys")))
+
+
+def _neighbour(changes: DataFrame, spec: HistorySpec, value: Column, name: str, step: int,
+               span_seconds: int) -> DataFrame:
+    """Add ``name``: ``value`` in the key's change before (``step`` -1) or after (1) each one.
+
+    A key's changes are dealt by spans of time, so a hot key spreads over many tasks. Only one
+    value of each span is carried into the next.
+    """
+    span = F.floor(F.unix_seconds(F.col(spec.commit_ts)) / span_seconds)
+    rows = changes.withColumn("_span", span).withColumn("_value", F.struct(value.alias("v")))
+    nearest = F.max_by if step < 0 else F.min_by
+    near = F.lag if step < 0 else F.lead
+    edges = (rows.groupBy(*spec.key, "_span")
+             .agg(nearest("_value", F.col(spec.commit_ts)).alias("_edge"))
+             .withColumn("_edge", near("_edge").over(Window.partitionBy(*spec.key).orderBy("_span"))))
+    within = Window.partitionBy(*spec.key, "_span").orderBy(spec.commit_ts)
+    return (rows.withColumn("_value", near("_value").over(within))
+            .join(edges, [*spec.key, "_span"])
+            .withColumn(name, F.coalesce("_value", "_edge")["v"])
+            .withColumn(f"{name}_is", F.coalesce("_value", "_edge").isNotNull())
+            .drop("_span", "_value", "_edge"))
+
+
+def periods(history: DataFrame, spec: HistorySpec, span_seconds: int = 30 * 86_400) -> DataFrame:
+    """The history as periods in which a key's row did not change: key, ``valid_from``,
+    ``valid_to`` (NULL if it still holds) and image.
+
+    Of changes with one commit time the last counts. A change without effect starts no period.
+    """
+    state = F.struct(is_tombstone(spec).alias("dead"), *spec.image)
+    changes = history.groupBy(*spec.key, spec.commit_ts).agg(
+        F.max_by(state, F.col(spec.seq)).alias("_state"))
+    before = _neighbour(changes, spec, F.col("_state"), "_before", -1, span_seconds)
+    turns = before.where(~(F.col("_before_is") & F.col("_state").eqNullSafe(F.col("_before")))).select(
+        *spec.key, spec.commit_ts, "_state")
+    ended = _neighbour(turns, spec, F.col(spec.commit_ts), "_next", 1, span_seconds)
+    return ended.where(~F.col("_state.dead")).select(
+        *spec.key, F.col(spec.commit_ts).alias("valid_from"), F.col("_next").alias("valid_to"),
+        *[F.col(f"_state.{c}").alias(c) for c in spec.image])
+
+
+def state_in(timeline: DataFrame, at: datetime) -> DataFrame:
+    """The rows that were valid at a time, from a table of :func:`periods`."""
+    until = F.col("valid_to")
+    return (timeline.where((F.col("valid_from") <= F.lit(at)) & (until.isNull() | (until > F.lit(at))))
+            .drop("valid_from", "valid_to"))

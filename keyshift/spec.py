@@ -6,7 +6,7 @@ length or JSON constraints, so the job carries them in a :class:`TableSpec`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -45,6 +45,7 @@ JSON_METADATA_KEY = "keyshift.json"
 UNKNOWN_COLUMN = "UNKNOWN_COLUMN"
 BAD_KEY = "BAD_KEY"
 BAD_VALUE = "BAD_VALUE"
+NO_PARENT = "NO_PARENT"
 ALREADY_EXISTS = "ALREADY_EXISTS"
 NOT_FOUND = "NOT_FOUND"
 APPLIED = "applied"
@@ -59,13 +60,22 @@ class ColumnSpec:
     is_json: bool = False
 
 
+@dataclass(frozen=True)
+class Reference:
+    """Columns that, unless one is NULL, hold the primary key of a row of the table ``parent``."""
+
+    columns: tuple[str, ...]
+    parent: str
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """Name, ordered columns and ordered primary key of a destination table."""
+    """Name, ordered columns, ordered primary key and references of a destination table."""
 
     name: str
     columns: tuple[ColumnSpec, ...]
     key: tuple[str, ...]
+    references: tuple[Reference, ...] = ()
     _by_lower: dict = field(default=None, compare=False, repr=False, hash=False)
 
     def __post_init__(self):
@@ -98,10 +108,14 @@ class TableSpec:
         return [self._by_lower[k.lower()] for k in self.key]
 
     def renamed(self, name: str) -> TableSpec:
-        return TableSpec(name, self.columns, self.key)
+        return replace(self, name=name)
+
+    def referring(self, *references: Reference) -> TableSpec:
+        """This declaration with ``references`` to other tables of its database."""
+        return replace(self, references=references)
 
     def with_columns(self, extra: list[ColumnSpec]) -> TableSpec:
-        return TableSpec(self.name, self.columns + tuple(extra), self.key)
+        return replace(self, columns=self.columns + tuple(extra))
 
     @classmethod
     def from_schema(
