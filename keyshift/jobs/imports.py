@@ -62,3 +62,34 @@ def import_failure_summary(spark: SparkSession, estate: str) -> DataFrame:
     result = run_import(spark, estate)
     return (result.outcomes.groupBy(F.coalesce("_reason", F.lit(APPLIED)).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+LATEST_LINES_SQL = """
+WITH winners AS (
+    SELECT * FROM account_imports WHERE account_id IS NOT NULL AND handle IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY account_id
+                               ORDER BY received_at DESC, import_id DESC) = 1)
+SELECT coalesce(w.account_id, a.account_id) AS account_id,
+    CASE WHEN w.account_id IS NULL THEN a.handle ELSE w.handle END AS handle,
+    CASE WHEN w.account_id IS NULL THEN a.display_name ELSE w.display_name END AS display_name,
+    CASE WHEN w.account_id IS NULL THEN a.email ELSE w.email END AS email,
+    a.balance, a.credit_limit, a.is_active, a.avatar, a.settings,
+    CASE WHEN w.account_id IS NULL THEN a.tags ELSE w.tags END AS tags, a.login_days,
+    coalesce(a.created_at, w.received_at) AS created_at,
+    CASE WHEN w.account_id IS NULL THEN a.updated_at ELSE w.received_at END AS updated_at,
+    a.birth_date, a.region
+FROM accounts a FULL JOIN winners w ON a.account_id = w.account_id
+"""
+
+
+def apply_latest_feed_lines(spark: SparkSession, estate: str) -> DataFrame:
+    """Accounts brought up to date from the feed, where an account's latest line wins."""
+    core = core_database(spark, estate)
+    known = core.read("accounts").select("account_id", F.col("created_at").alias("_created"))
+    lines = core.read("account_imports").join(known, "account_id", "left").select(
+        "account_id", "handle", "display_name", "email", "tags",
+        F.col("received_at").alias("updated_at"),
+        F.coalesce("_created", "received_at").alias("created_at"), "received_at", "import_id")
+    report, failures = job_logs(core, "latest-lines")
+    return run_job(spark, CopyJob(
+        table="accounts", mode=WriteMode.INSERT_OR_UPDATE, destination=core, batch=lines,
+        latest_by=("received_at", "import_id"), report_path=report, failure_path=failures)).table

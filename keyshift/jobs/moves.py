@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyshift.functions.compare import same
 from keyshift.jobs.common import ACCOUNT_IMAGE, core_database, empty_database, job_logs
 from keyshift.jobs.history import RECOVERY_TIME
 from keyshift.plans.job import CopyJob, run_job
 from keyshift.sources.database import Database
-from keyshift.spec import WriteMode
+from keyshift.spec import TableSpec, WriteMode
 
 MOVED_REGION = "eu-west"
 
@@ -61,8 +65,9 @@ WHERE NOT deleted
 def move_region(spark: SparkSession, core: Database, target: Database, region: str) -> None:
     """Move the accounts of a region and their ledger entries from ``core`` to ``target``.
 
-    Only what has arrived is deleted from ``core``, entries before their accounts. So a move that
-    was stopped can run again: what is there already is rejected as such, and then deleted.
+    Only what has arrived unchanged is deleted from ``core``, entries before their accounts. So a
+    move that was stopped can run again, and an account stays, with its entries, where the target
+    already has another row under its key.
     """
     accounts = core.read("accounts").where(F.col("region") == region)
     entries = core.read("ledger_entries").join(
@@ -71,13 +76,24 @@ def move_region(spark: SparkSession, core: Database, target: Database, region: s
         report, failures = job_logs(target, f"move-{table}")
         run_job(spark, CopyJob(table=table, mode=WriteMode.INSERT, destination=target, batch=batch,
                                report_path=report, failure_path=failures))
-    for table in ("ledger_entries", "accounts"):
+    moved = arrived(accounts, target.read("accounts"), core.spec("accounts"))
+    moved_entries = arrived(entries, target.read("ledger_entries"), core.spec("ledger_entries")).join(
+        moved, "account_id", "left_semi")
+    for table, keys in (("ledger_entries", moved_entries), ("accounts", moved)):
         report, failures = job_logs(core, f"moved-{table}")
         run_job(spark, CopyJob(table=table, mode=WriteMode.DELETE, destination=core,
-                               batch=target.read(table).select(*core.spec(table).key),
+                               batch=keys.select(*core.spec(table).key),
                                report_path=report, failure_path=failures))
 
 
+def arrived(sent: DataFrame, there: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keys of the rows of ``sent`` that ``there`` has with the same values in all columns."""
+    a, b = sent.alias("a"), there.select(*spec.column_names).alias("b")
+    equal = [same(F.col(f"a.{c}"), F.col(f"b.{c}")) for c in spec.column_names if c not in spec.key]
+    return (a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in spec.key])
+            .where(reduce(and_, equal, F.lit(True))).select(*[F.col(f"a.{k}") for k in spec.key]))
+
+
 def move_region_to_new_database(spark: SparkSession, estate: str) -> DataFrame:
     """One region moved to a database of its own; returns its accounts with their entries, read
     from that database after it was opened again by name."""
