@@ -28,10 +28,12 @@ def render_timestamp(col: Column, dt: T.DataType) -> Column:
         # counted from 1970 without a time zone; local times are missing or double twice a year
         seconds = (F.unix_micros(col).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
         wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
-    text = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    text = F.regexp_replace(text, r"\.000000$", "")
-    text = F.regexp_replace(text, r"(\.[0-9]{3})000$", "$1")
-    return F.concat(text, F.lit("Z"))
+    text = wall.cast("string")  # a space in the middle, and a fraction without closing zeros
+    digits = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    fraction = (F.when(digits == "", "").when(F.length(digits) <= 3, F.concat(
+        F.lit("."), F.rpad(digits, 3, "0"))).otherwise(F.concat(F.lit("."), F.rpad(digits, 6, "0"))))
+    whole = F.replace(F.regexp_replace(text, r"\.[0-9]+$", ""), F.lit(" "), F.lit("T"))
+    return F.concat(whole, fraction, F.lit("Z"))
 
 
 def render_value(col: Column, dt: T.DataType) -> Column:

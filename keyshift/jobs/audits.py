@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from keyshift.functions.compare import differing_columns
 from keyshift.functions.json import json_valid
 from keyshift.jobs.common import SHARED_COLUMNS, core_database, replica_database
-from keyshift.plans.job import CopyJob, check_job
+from keyshift.plans.job import CopyJob, check_job, stage
 from keyshift.spec import WriteMode
 
 # (case id, mode, query) of the schema-check examples.
@@ -33,24 +33,57 @@ def schema_checks(spark: SparkSession, estate: str) -> DataFrame:
     return spark.createDataFrame(rows, "case_id bigint, message string")
 
 
+def differing_ranges(a: DataFrame, b: DataFrame, key: list[str],
+                     rows_per_range: int = 5_000) -> DataFrame:
+    """Ranges of key hashes in which two tables of the same columns differ: ``_range``, ``_ranges``.
+
+    Each table is reduced to a count and two digests per range, which do not depend on the order of
+    rows. Nothing else is shuffled.
+    """
+    ranges = F.lit(max(1, a.count() // rows_per_range))
+
+    def digests(df: DataFrame, sign: int) -> DataFrame:
+        row = [F.xxhash64(*df.columns), F.xxhash64(F.lit("again"), *df.columns)]
+        return df.groupBy(F.pmod(F.xxhash64(*key), ranges).alias("_range")).agg(
+            (F.count(F.lit(1)) * sign).alias("n"),
+            *[(F.sum(r.cast("decimal(20,0)")) * sign).alias(f"d{i}") for i, r in enumerate(row)])
+
+    both = digests(a, 1).union(digests(b, -1)).groupBy("_range").agg(
+        *[F.sum(c).alias(c) for c in ("n", "d0", "d1")])
+    return both.where("n <> 0 OR d0 <> 0 OR d1 <> 0").select("_range", ranges.alias("_ranges"))
+
+
+def compare_tables(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Keys that are missing in ``b``, orphans of ``b``, or different, with the differing columns.
+
+    Only rows in ranges whose digests differ are joined. Where the tables agree, they are read but
+    not moved.
+    """
+    found = F.broadcast(stage(a.sparkSession, differing_ranges(a, b, [key]), "ranges")[0])
+
+    def suspect(df: DataFrame) -> DataFrame:
+        return df.join(found, F.pmod(F.xxhash64(key), F.col("_ranges")) == F.col("_range"),
+                       "left_semi")
+
+    left, right = suspect(a).alias("a"), suspect(b).alias("b")
+    diff = differing_columns([(c, F.col(f"a.{c}"), F.col(f"b.{c}")) for c in a.columns if c != key])
+    status = (F.when(F.col(f"b.{key}").isNull(), F.lit("missing"))
+              .when(F.col(f"a.{key}").isNull(), F.lit("orphan"))
+              .when(F.size(diff) > 0, F.lit("different")))
+    return (left.join(right, F.col(f"a.{key}") == F.col(f"b.{key}"), "full")
+            .select(F.coalesce(f"a.{key}", f"b.{key}").alias(key), status.alias("status"),
+                    F.when(status == "different", diff)
+                    .otherwise(F.array().cast("array<string>")).alias("differing_columns"))
+            .where(F.col("status").isNotNull()))
+
+
 def verify_copy(spark: SparkSession, estate: str) -> DataFrame:
     """Keys of accounts and the replica that are missing, orphaned or different in the shared
     columns, with the differing columns in accounts column order."""
     core = core_database(spark, estate)
     replica = replica_database(spark, estate, core.specs)
-    a = core.read("accounts").select(*SHARED_COLUMNS).alias("a")
-    r = replica.read("replica_accounts").select(*SHARED_COLUMNS).alias("r")
-    both = a.join(r, F.col("a.account_id") == F.col("r.account_id"), "full")
-    diff = differing_columns([(c, F.col(f"a.{c}"), F.col(f"r.{c}"))
-                              for c in SHARED_COLUMNS if c != "account_id"])
-    status = (F.when(F.col("r.account_id").isNull(), F.lit("missing"))
-              .when(F.col("a.account_id").isNull(), F.lit("orphan"))
-              .when(F.size(diff) > 0, F.lit("different")))
-    out = both.select(F.coalesce("a.account_id", "r.account_id").alias("account_id"),
-                      status.alias("status"),
-                      F.when(status == "different", diff)
-                      .otherwise(F.array().cast("array<string>")).alias("differing_columns"))
-    return out.where(F.col("status").isNotNull())
+    return compare_tables(core.read("accounts").select(*SHARED_COLUMNS),
+                          replica.read("replica_accounts").select(*SHARED_COLUMNS), "account_id")
 
 
 def verify_copy_summary(spark: SparkSession, estate: str) -> DataFrame:
@@ -62,24 +95,28 @@ def verify_copy_summary(spark: SparkSession, estate: str) -> DataFrame:
     return statuses.unionByName(columns)
 
 
-def estimate_job_impact(spark: SparkSession, estate: str, rsd: float = 0.01) -> DataFrame:
-    """Rows, distinct keys, keys to update and keys to insert for the replica copy, estimated
-    with HyperLogLog sketches in one pass over the batch keys; nothing is written."""
+def estimate_job_impact(spark: SparkSession, estate: str, log_entries: int = 16) -> DataFrame:
+    """Rows, distinct keys, keys to update and keys to insert for the replica copy, estimated.
+
+    Both tables give a theta sketch of their keys in one pass, and the sketches are intersected. So
+    no keys are joined or shuffled, and nothing is written. ``log_entries`` is the size of a sketch
+    as a power of two.
+    """
     core = core_database(spark, estate)
     replica = replica_database(spark, estate, core.specs)
-    batch = core.read("accounts").select("account_id")
-    present = replica.read("replica_accounts").select(
-        F.col("account_id").alias("_r"), F.lit(True).alias("_present"))
-    marked = batch.join(present, batch.account_id.eqNullSafe(present._r), "left")
-    return marked.agg(
-        F.count(F.lit(1)).alias("batch_rows"),
-        F.approx_count_distinct("account_id", rsd).alias("est_distinct_keys"),
-        F.approx_count_distinct(F.when(F.col("_present"), F.col("account_id")), rsd)
-        .alias("est_existing"),
-        F.approx_count_distinct(F.when(F.col("_present").isNull(), F.col("account_id")), rsd)
-        .alias("est_new"),
-    ).select(*[F.col(c).cast("bigint") for c in
-               ("batch_rows", "est_distinct_keys", "est_existing", "est_new")])
+    batch = core.read("accounts").select("account_id", F.lit(True).alias("_batch"))
+    there = replica.read("replica_accounts").select("account_id", F.lit(False).alias("_batch"))
+
+    def sketch(which: F.Column) -> F.Column:
+        return F.theta_sketch_agg(F.when(which, F.col("account_id")), F.lit(log_entries))
+
+    sketches = batch.union(there).agg(
+        F.count_if("_batch").alias("batch_rows"), sketch(F.col("_batch")).alias("a"),
+        sketch(~F.col("_batch")).alias("b"))
+    return sketches.select(
+        "batch_rows", F.theta_sketch_estimate("a").alias("est_distinct_keys"),
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("est_existing"),
+        F.theta_sketch_estimate(F.theta_difference("a", "b")).alias("est_new"))
 
 
 def _norm_type(text: str) -> str:

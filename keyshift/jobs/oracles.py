@@ -346,3 +346,77 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY account_id, commit_ts <= '2
                                         ORDER BY commit_ts DESC, change_seq DESC) AS n FROM once)
 SELECT * EXCLUDE (n) FROM ranked
 WHERE commit_ts > '2026-03-01' OR (n = 1 AND NOT deleted)"""
+
+CARRY_JSON_TEXT_SQL = """
+SELECT a.account_id, CASE WHEN NOT json_valid(a.settings) THEN 'BAD_VALUE'
+    WHEN r.account_id IS NULL THEN 'NOT_FOUND' ELSE 'applied' END AS outcome,
+    CASE outcome WHEN 'applied' THEN a.settings ELSE r.settings END AS stored_settings
+FROM accounts a LEFT JOIN replica_accounts r ON a.account_id = r.account_id"""
+
+UNKNOWN_COLUMNS_SQL = "SELECT account_id, 'UNKNOWN_COLUMN', true FROM accounts"
+
+BAD_KEYS_SQL = """
+SELECT 1, count(*), count(*), 'BAD_KEY' FROM accounts
+UNION ALL SELECT 2, count(*), count(*), 'BAD_KEY' FROM ledger_entries"""
+
+BAD_VALUES_SQL = """
+SELECT account_id, 'BAD_VALUE', list_filter([
+    CASE WHEN length(handle) > 64 THEN 'handle' END,
+    CASE WHEN length(display_name) > 1024 THEN 'display_name' END,
+    CASE WHEN length(email) > 320 THEN 'email' END,
+    CASE WHEN NOT json_valid(settings) THEN 'settings' END,
+    CASE WHEN length(region) > 16 THEN 'region' END], lambda x: x IS NOT NULL) AS bad_columns
+FROM accounts WHERE len(bad_columns) > 0"""
+
+MISSING_REQUIRED_SQL = "SELECT account_id, 'BAD_VALUE' FROM accounts"
+
+EMPTY_BATCH_SQL = """
+SELECT unnest(['INSERT', 'UPDATE', 'INSERT_OR_UPDATE', 'REPLACE', 'DELETE']), count(*), 0, 0, 0
+FROM replica_accounts"""
+
+RENDERED_SQL = r"""
+SELECT account_id, format(
+    'insert(replica_accounts{{account_id={},handle={},display_name={},balance={},created_at={}Z,region={}}})',
+    account_id, replace(replace(replace(handle, '\', '\\'), chr(10), '\n'), chr(13), '\r'),
+    coalesce(replace(replace(replace(display_name, '\', '\\'), chr(10), '\n'), chr(13), '\r'),
+             'NULL'),
+    coalesce(balance::VARCHAR, 'NULL'),
+    regexp_replace(regexp_replace(strftime(created_at, '%Y-%m-%dT%H:%M:%S.%f'), '\.000000$', ''),
+                   '(\.[0-9]{3})000$', '\1'), region) AS line
+FROM accounts WHERE region = 'eu-central'"""
+
+REPORT_SQL = f"SELECT line FROM ({RENDERED_SQL})"
+
+FAILURES_SQL = f"""
+SELECT line FROM ({RENDERED_SQL}) WHERE account_id IN (FROM (SELECT account_id FROM replica_accounts))
+    OR account_id IN (SELECT account_id FROM accounts WHERE length(display_name) > 1024)"""
+
+WRITTEN_TABLE_SQL = f"""
+WITH b AS (SELECT region, account_id, handle, created_at FROM accounts WHERE region = 'us-west')
+SELECT r.* REPLACE (coalesce(b.handle, r.handle) AS handle, coalesce(b.region, r.region) AS region,
+                    coalesce(b.created_at, r.created_at) AS created_at)
+FROM replica_accounts r LEFT JOIN b ON r.account_id = b.account_id
+UNION ALL BY NAME
+SELECT * FROM b WHERE account_id NOT IN (SELECT account_id FROM replica_accounts)"""
+
+SCALED_BALANCE_SQL = """
+SELECT account_id, balance * 100 FROM accounts WHERE region = 'eu-west'"""
+
+ARCHIVED_SQL = """
+SELECT *, TIMESTAMPTZ '2026-07-01 00:00:00+00' FROM accounts
+WHERE is_active = false AND coalesce(length(display_name) <= 1024, true)
+    AND coalesce(json_valid(settings), true) AND length(handle) <= 64
+    AND coalesce(length(email) <= 320, true) AND coalesce(length(region) <= 16, true)"""
+
+ERASED_CONTACTS_SQL = """
+WITH closed AS (SELECT DISTINCT account_id FROM closure_requests
+                WHERE lower(trim(status)) = 'approved' AND account_id IS NOT NULL)
+SELECT * REPLACE (NULL AS display_name, NULL AS email, NULL AS avatar, NULL AS birth_date)
+FROM accounts SEMI JOIN closed USING (account_id)
+UNION ALL SELECT * FROM accounts ANTI JOIN closed USING (account_id)"""
+
+COPY_SUMMARY_SQL = f"""
+WITH found AS ({VERIFY_COPY_SQL})
+SELECT status, count(*) FROM found GROUP BY status
+UNION ALL
+SELECT item, count(*) FROM (SELECT unnest(differing_columns) AS item FROM found) GROUP BY item"""

@@ -1,6 +1,7 @@
 """Apply a conformed batch to a destination by primary key, in one of five write modes.
 
-Every batch row ends up applied or rejected with one reason. Keys match by null-safe equality.
+Every batch row ends up applied or rejected with one reason. Keys match by equality, with NULL equal
+to NULL where a key column may be NULL.
 Repeated keys in the batch are not de-duplicated beforehand: per key the row with the greatest
 ``_rank`` wins, if the batch has that column, and among equals the one with the smallest ``_row_id``.
 In INSERT mode the other rows fail with ``ALREADY_EXISTS``, in the other modes they count as applied
@@ -84,9 +85,10 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
 
 
 def join_keys(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str],
-              how: str) -> DataFrame:
-    """Join by null-safe equality of the keys."""
-    cond = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(lkeys, rkeys)]
+              how: str, nulls: bool = True) -> DataFrame:
+    """Join by equality of the keys; with ``nulls``, NULL equals NULL."""
+    cond = [F.col(a).eqNullSafe(F.col(b)) if nulls else F.col(a) == F.col(b)
+            for a, b in zip(lkeys, rkeys)]
     return left.join(right, cond, how)
 
 
@@ -99,17 +101,18 @@ def _dest_row(c: Conformed, src: DataFrame) -> DataFrame:
 
 
 def _present_keys(dest: DataFrame, dest_keys: list[str], names: list[str], keys: DataFrame,
-                  key_names: list[str], small_keys: bool) -> DataFrame:
+                  key_names: list[str], small_keys: bool, nulls: bool) -> DataFrame:
     """Keys of ``dest``; with few keys in the batch, only those that it has, to be broadcast."""
     present = dest.select(*[F.col(k).alias(n) for k, n in zip(dest_keys, names)])
     if not small_keys:
         return present
-    return F.broadcast(join_keys(present, F.broadcast(keys), names, key_names, "left_semi"))
+    return F.broadcast(join_keys(present, F.broadcast(keys), names, key_names, "left_semi",
+                               nulls))
 
 
 def _verdicts(c: Conformed, dest: DataFrame, dest_keys: list[str], small_keys: bool) -> DataFrame:
     """``_row`` and ``_verdict`` of the valid rows that are not applied as they stand."""
-    mode, n = c.mode, range(len(dest_keys))
+    mode, n, nulls = c.mode, range(len(dest_keys)), c.spec.null_keys
     kn, gn, en = [f"_k{i}" for i in n], [f"_g{i}" for i in n], [f"_e{i}" for i in n]
     ranked = [RANK] if RANK in c.df.columns else []
     rows = c.df.where(F.col("_reason0").isNull()).select(
@@ -135,10 +138,10 @@ def _verdicts(c: Conformed, dest: DataFrame, dest_keys: list[str], small_keys: b
     if refused is None:
         groups = groups.where(F.col("_times") > 1)
     else:
-        present = _present_keys(dest, dest_keys, en, rows.select(*kn), kn, small_keys)
-        groups = (join_keys(groups, present.withColumn("_exists", F.lit(True)), gn, en, "left")
+        present = _present_keys(dest, dest_keys, en, rows.select(*kn), kn, small_keys, nulls)
+        groups = (join_keys(groups, present.withColumn("_exists", F.lit(True)), gn, en, "left", nulls)
                   .where(refused | (F.col("_times") > 1)))
-    return (join_keys(rows, _maybe_broadcast(groups, small_keys), kn, gn, "inner")
+    return (join_keys(rows, _maybe_broadcast(groups, small_keys), kn, gn, "inner", nulls)
             .select("_row", verdict.alias("_verdict")).where(F.col("_verdict").isNotNull()))
 
 
@@ -151,7 +154,7 @@ def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = Non
     so that the new table, the failure log and the counts do not each work them out again. With
     ``parts``, those of ``dest``, its other parts are left out of the result.
     """
-    spec, mode = c.spec, c.mode
+    spec, mode, nulls = c.spec, c.mode, c.spec.null_keys
     limit = broadcast_limit(dest.sparkSession)
     small = stats is not None and stats.bytes <= limit
     small_keys = stats is not None and stats.key_bytes <= limit
@@ -176,10 +179,11 @@ def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = Non
         outcomes = b.withColumn("_reason", F.col("_reason0"))
         doomed = valid.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)])
         doomed = _maybe_broadcast(doomed, small_keys)
-        gone = join_keys(dest.select(*dest_keys), doomed, dest_keys, kn, "left_semi")
+        gone = join_keys(dest.select(*dest_keys), doomed, dest_keys, kn, "left_semi", nulls)
         if parts is not None:
             dest = typed(parts.holding(gone, dest_keys))
-        return MutationPlan(outcomes, join_keys(dest, doomed, dest_keys, kn, "left_anti"), gone)
+        left = join_keys(dest, doomed, dest_keys, kn, "left_anti", nulls)
+        return MutationPlan(outcomes, left, gone)
 
     verdicts, few = _verdicts(c, dest, dest_keys, small_keys), False
     if keep is not None:
@@ -202,7 +206,8 @@ def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = Non
     if mode is WriteMode.INSERT:
         new = dest.unionByName(_dest_row(c, accepted))
     elif mode is WriteMode.REPLACE:
-        kept = join_keys(dest, _maybe_broadcast(keys, small_keys), dest_keys, kn, "left_anti")
+        kept = join_keys(dest, _maybe_broadcast(keys, small_keys), dest_keys, kn, "left_anti",
+                         nulls)
         new = kept.unionByName(_dest_row(c, accepted))
     else:
         changed = [col.name for col in spec.columns
@@ -211,13 +216,14 @@ def plan_mutations(c: Conformed, dest: DataFrame, stats: BatchStats | None = Non
         upd = accepted.select(*[F.col(k).alias(n) for k, n in zip(c.key_cols, kn)],
                               *[F.col(c.bound[name]).alias(un[name]) for name in changed],
                               F.lit(True).alias("_hit"))
-        merged = join_keys(dest, _maybe_broadcast(upd, small), dest_keys, kn, "left")
+        merged = join_keys(dest, _maybe_broadcast(upd, small), dest_keys, kn, "left", nulls)
         new = merged.select(*[
             (F.when(F.col("_hit"), F.col(un[col.name])).otherwise(F.col(col.name))
              if col.name in un else F.col(col.name)).alias(col.name)
             for col in spec.columns])
         if mode is WriteMode.INSERT_OR_UPDATE and not c.missing_required:
             en = [f"_e{i}" for i in range(len(spec.key))]
-            present = _present_keys(dest, dest_keys, en, keys, kn, small_keys)
-            new = new.unionByName(_dest_row(c, join_keys(accepted, present, c.key_cols, en, "left_anti")))
+            present = _present_keys(dest, dest_keys, en, keys, kn, small_keys, nulls)
+            new = new.unionByName(_dest_row(c, join_keys(
+                accepted, present, c.key_cols, en, "left_anti", nulls)))
     return MutationPlan(outcomes, new, keys.toDF(*dest_keys))

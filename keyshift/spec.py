@@ -89,6 +89,11 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.data_type, True) for c in self.columns])
 
+    @property
+    def null_keys(self) -> bool:
+        """Whether a column of the key may be NULL."""
+        return any(c.nullable for c in self.key_columns())
+
     @property
     def column_names(self) -> list[str]:
         return [c.name for c in self.columns]
