@@ -7,7 +7,8 @@ Links are followed to connected components; no list of all pairs is ever made.
 2. Shingles are ordered by rarity. If two sets link, they share one of their rarest shingles, so
    only documents that do can link. These form blocks. To save counting all shingles, rarity is
    worked out for the ``PREFIX`` share of each set with the smallest hashes; two linked sets
-   overlap there too (see :func:`rare_shared`).
+   overlap there too (see :func:`rare_shared`). The larger that share, the fewer documents meet
+   that merely have a passage in common.
 3. Within a block, a signature tree holds at each node the OR of its documents' shingle bitmaps
    and the range of their sizes. Two nodes are compared only if the most that their documents
    could share is enough for a link, and only while their documents are not yet all connected.
@@ -31,7 +32,7 @@ from keyshift.llm.common import (
 
 WIDTH = 5
 PERCENT = 80
-PREFIX = 30  # per cent of a set
+PREFIX = 60  # per cent of a set
 CELL = 48
 PIVOTS = 8
 LEAF = 4
@@ -263,8 +264,10 @@ def similar_components(documents: DataFrame, width: int = WIDTH,
     sketches = staged(shingle_sketches(documents, width, percent), "sketches")
     known = sketches.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     firsts = staged(known.groupBy("digest").agg(F.min("doc_id").alias("first")), "equal-sets")
-    rare = staged(rare_shared(known, percent).join(
-        firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "rare-shared")
+    copies = staged(known.select("doc_id", "digest").join(firsts, "digest")
+                    .where("doc_id <> first").select("doc_id", "digest"), "copies")
+    one_each = known.join(broadcast_if_small(copies, BROADCAST_IDS), ["doc_id", "digest"], "left_anti")
+    rare = staged(rare_shared(one_each, percent), "rare-shared")
     heads = staged(rare.groupBy("shingle").agg(F.min("doc_id").alias("_head")), "heads")
     blocks = components(rare.join(heads, "shingle")
                         .select(F.col("doc_id").alias("a"), F.col("_head").alias("b")))
