@@ -29,7 +29,9 @@ from keyshift.llm.common import numbered, read_table, staged, texts
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-_CACHED_WORDS = 500_000
+_CACHED_BYTES = 64 << 20
+_ENTRY_BYTES = 130  # what Python adds to a word and its ids
+_LEARNED = 20_000  # words that the tokenizer is given at once
 _RANK_BITS = 48
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -45,15 +47,21 @@ class _WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.held = 0
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self) > _CACHED_WORDS:
+        """Tokenize the new ones among ``words``; the earlier ones go when memory is used up."""
+        if self.held > _CACHED_BYTES:
             self.clear()
+            self.held = 0
         new = [w for w in words if w not in self]
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new],
-                                            add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            self[word] = np.array(encoding.ids, "<u4").tobytes()
+        for at in range(0, len(new), _LEARNED):
+            part = new[at:at + _LEARNED]
+            found = self.tokenizer.encode_batch_fast(
+                [w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            for word, encoding in zip(part, found):
+                ids = self[word] = np.array(encoding.ids, "<u4").tobytes()
+                self.held += len(word) + len(ids) + _ENTRY_BYTES
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
