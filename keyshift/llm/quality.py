@@ -13,19 +13,18 @@ repeated 5-word windows, fails.
 from __future__ import annotations
 
 import re
-import sys
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm.common import gram_hashes, read_table, split_words, texts, word_hashes
+from keyshift.llm.common import (
+    gram_hashes, read_table, split_words, staged, texts, word_hashes)
 
 COMMON_SHARE = 0.002
 LEAST_WORDS = 50
@@ -66,17 +65,18 @@ def _class_of(code: int) -> int:
     return 5 if code > 32 and code != 127 else 6
 
 
-@cache
-def _classes() -> np.ndarray:
-    """The class of every code point."""
-    return np.fromiter(map(_class_of, range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
+_HELD = 200_000
+_ASCII_CLASSES = np.array([_class_of(code) for code in range(128)], np.uint8)
 
 
 def class_histogram(text: bytes) -> np.ndarray:
     """Characters of a text in each of ``CLASSES``."""
-    codes = (np.frombuffer(text, np.uint8) if text.isascii() else
-             np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32))
-    return np.bincount(_classes()[codes], minlength=len(CLASSES))
+    if text.isascii():
+        return np.bincount(_ASCII_CLASSES[np.frombuffer(text, np.uint8)], minlength=len(CLASSES))
+    points = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    found, times = np.unique(points, return_counts=True)
+    return np.bincount([_class_of(code) for code in found.tolist()], times,
+                       minlength=len(CLASSES)).astype(np.int64)
 
 
 def bare_words(text: bytes) -> list[bytes]:
@@ -107,53 +107,49 @@ def language_references(documents: DataFrame,
                         share: float = COMMON_SHARE) -> dict[str, LanguageReference]:
     """References from all documents with a language.
 
-    Common words make up at least ``share`` of their language's words. A word can only reach that
-    share overall if it does so in some batch of documents, so a first pass names candidates batch
-    by batch (at most ``1 / share`` of them in each), and a second one counts these exactly.
+    Common words make up at least ``share`` of their language's words. All words are counted in
+    Spark, and the driver sees at most ``1 / share`` of them for each language.
     """
-    labelled = documents.where(F.col("lang").isNotNull()).select("lang", "text")
-    kinds = "lang string, word binary, n long"
-
-    def counted(candidates: dict[str, set[bytes]] | None):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total: dict[str, Counter[bytes]] = defaultdict(Counter)
-            for batch in batches:
-                seen: dict[str, Counter[bytes]] = defaultdict(Counter)
-                for lang, text in zip(batch.column("lang").to_pylist(), texts(batch)):
-                    seen[lang].update(bare_words(text))
-                    if candidates is not None:
-                        total[lang].update({b"\0" + bytes([i]): int(n) for i, n in
-                                            enumerate(class_histogram(text))})
-                for lang, words in seen.items():
-                    n = sum(words.values())
-                    if candidates is None:
-                        total[lang].update({w: c for w, c in words.items() if c >= share * n})
-                    else:
-                        total[lang].update({w: words[w] for w in candidates[lang] if w in words})
-                        total[lang][b"\0"] += n
-            rows = [(lang, w, n) for lang, words in total.items() for w, n in words.items()]
-            columns = list(zip(*rows)) or [()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in
-                 zip(columns, (pa.string(), pa.binary(), pa.int64()))],
-                names=["lang", "word", "n"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[tuple[str, str, bytes]] = Counter()
 
-        found = defaultdict(dict)
-        for lang, word, n in (labelled.mapInArrow(count, kinds).groupBy("lang", "word")
-                              .agg(F.sum("n")).toLocalIterator()):
-            found[lang][bytes(word)] = n
-        return found
+        def flush() -> pa.RecordBatch:
+            columns = list(zip(*((*key, n) for key, n in held.items()))) or [()] * 4
+            held.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in
+                 zip(columns, (pa.string(), pa.string(), pa.binary(), pa.int64()))],
+                names=["lang", "kind", "item", "n"])
 
-    candidates = {lang: set(words) for lang, words in counted(None).items()}
+        for batch in batches:
+            for lang, text in zip(batch.column("lang").to_pylist(), texts(batch)):
+                words = Counter(bare_words(text))
+                held[lang, "all", b""] += words.total()
+                for word, n in words.items():
+                    held[lang, "word", word] += n
+                for number, n in enumerate(class_histogram(text).tolist()):
+                    held[lang, "class", bytes([number])] += n
+                if len(held) > _HELD:
+                    yield flush()
+        yield flush()
+
+    counts = staged(
+        documents.where(F.col("lang").isNotNull()).select("lang", "text")
+        .mapInArrow(count, "lang string, kind string, item binary, n long")
+        .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")), "language-counts")
+    totals = counts.where("kind = 'all'").select("lang", F.col("n").alias("total"))
+    common = (counts.where("kind = 'word' AND item <> X''").join(F.broadcast(totals), "lang")
+              .where(F.col("n") >= share * F.col("total")).drop("total"))
+    found: dict[str, dict[str, dict[bytes, int]]] = defaultdict(lambda: defaultdict(dict))
+    for lang, kind, item, n in common.union(counts.where("kind <> 'word'")).collect():
+        found[lang][kind][bytes(item)] = n
     references = {}
-    for lang, counts in counted(candidates).items():
-        classes = np.array([counts.pop(b"\0" + bytes([i]), 0) for i in range(len(CLASSES))],
-                           float)
-        n = counts.pop(b"\0", 0)
-        common = sorted(w for w, c in counts.items() if c >= share * n and w)
-        words = np.array([counts[w] for w in common] + [0], float)
-        words[-1] = n - words.sum()
-        references[lang] = LanguageReference(classes, {w: i for i, w in enumerate(common)}, words)
+    for lang, parts in found.items():
+        classes = np.array([parts["class"].get(bytes([i]), 0) for i in range(len(CLASSES))], float)
+        names = sorted(parts["word"])
+        words = np.array([parts["word"][w] for w in names] + [0], float)
+        words[-1] = parts["all"][b""] - words.sum()
+        references[lang] = LanguageReference(classes, {w: i for i, w in enumerate(names)}, words)
     return references
 
 
