@@ -13,13 +13,18 @@ sequences 5000 to 5499"); Spark then numbers the pieces of each length and looks
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,39 +34,64 @@ from keyshift.llm.common import numbered, read_table, staged, texts
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-_CACHED_BYTES = 64 << 20
-_ENTRY_BYTES = 130  # what Python adds to a word and its ids
-_LEARNED = 20_000  # words that the tokenizer is given at once
+# how the tokenizer divides text
+_WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _RANK_BITS = 48
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class _WordIds(dict):
-    """Token ids of white-space separated words, as little-endian 32-bit bytes.
+def word_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
+    """A tokenizer's vocabulary as byte strings, with a space for the end of a word.
 
-    The tokenizer drops white space and never joins across it, so a text's ids are its words' ids
-    one after the other, and each distinct word is tokenized once per batch at most.
+    A space never stands inside a word, and joining a word's last byte to its end comes before all
+    other merges. So merging by these ranks gives the tokenizer's own ids. None for tokenizers of
+    another kind, those that split text in another way or do not mark the ends of words.
+    """
+    config = json.loads(tokenizer_json)
+    model, splitter = config["model"], config["pre_tokenizer"] or {}
+    first = (splitter.get("pretokenizers") or [splitter])[0]
+    ends = model.get("end_of_word_suffix")
+    kinds = [n["type"] for n in (config["normalizer"] or {}).get("normalizers", [])]
+    if (not ends or kinds != ["NFC", "Replace", "Lowercase"]
+            or first.get("pattern") != {"Regex": _WORD_PARTS}):
+        return None
+    # printable bytes stand for themselves in the file, the others for the characters from 256 on
+    shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"] for t in config["added_tokens"]}
+    return {bytes(byte_of[c] for c in token.removesuffix(ends)) + b" " * token.endswith(ends): rank
+            for token, rank in model["vocab"].items() if token not in special}
+
+
+class TextEncoder:
+    """Token ids of whole texts, as little-endian 32-bit bytes.
+
+    With ``ranks`` the parts of words are marked by a space and merged in one go, several times
+    faster than by the tokenizer. Texts that hold a special token or characters on which Unicode
+    versions differ are left to the tokenizer, as all are without ``ranks``.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-        self.held = 0
-
-    def learn(self, words: set[bytes]) -> None:
-        """Tokenize the new ones among ``words``; the earlier ones go when memory is used up."""
-        if self.held > _CACHED_BYTES:
-            self.clear()
-            self.held = 0
-        new = [w for w in words if w not in self]
-        for at in range(0, len(new), _LEARNED):
-            part = new[at:at + _LEARNED]
-            found = self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            for word, encoding in zip(part, found):
-                ids = self[word] = np.array(encoding.ids, "<u4").tobytes()
-                self.held += len(word) + len(ids) + _ENTRY_BYTES
+    def __init__(self, tokenizer_json: str, ranks: dict[bytes, int] | None):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merger = ranks and tiktoken.Encoding(
+            "words", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={})
+        # all that ends the word part before it, besides a space
+        self.breaks = regex.compile(
+            r"'(?:[stmd]|re|ve|ll)|\p{N}|[^\S ]+|[^\s\p{L}\p{N}]+")
+
+    def __call__(self, text: str) -> bytes:
+        if (not self.merger or any(token in text for token in self.special)
+                or not text.isascii() and any(category(c) == "Cn" for c in set(text))):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            # letters change case one by one, also a sigma at the end of a word
+            lowered = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+            ids = self.merger.encode_ordinary(self.breaks.sub(r" \g<0> ", lowered) + " ")
+        return np.frombuffer(array("I", ids), np.uint32).astype("<u4", copy=False).tobytes()
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
@@ -72,16 +102,14 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPA
     ``length`` and ``ids_crc32``. A null or empty text is the end mark alone.
     """
     end = np.array([end_id], "<u4").tobytes()
+    ranks = word_ranks(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        ids_of = _WordIds(Tokenizer.from_str(tokenizer_json))
+        encode = TextEncoder(tokenizer_json, ranks)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
-                words = text.split()
-                ids_of.learn(set(words))
-                ids = b"".join(map(ids_of.__getitem__, words)) + end
+                ids = encode(text.decode("utf-8", "replace")) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
