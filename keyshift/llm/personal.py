@@ -9,6 +9,10 @@ They learn from the corpus itself, where base spans are right for their own kind
 wrong. Thresholds are set on documents kept out of training, such that selected proposals reach
 ``PRECISION``; numbers with a card's check digit have their own. Of overlapping proposals the best one stands.
 
+Secrets such as access tokens have no strict pattern. Every long run of letters and digits is
+proposed, and those assigned to a telling name (``api_key = "..."``) teach the trees what a secret
+looks like. Runs without such a name are selected where that look alone is precise enough.
+
 Everything runs as DataFrame functions and Spark's own tree ensembles. Features are small whole
 numbers, so that training reads one weighted row per combination and not one per span.
 """
@@ -16,6 +20,7 @@ numbers, so that training reads one weighted row per combination and not one per
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -44,7 +49,12 @@ _WORTH = {"card": r"[0-9](?:[\x20-]?[0-9]){12}"}
 _JOINT = r"^[\x20().-]{1,3}$"
 MOST_GROUPS = 19
 _NUMBER_WORTH = r"[0-9](?:[\x20().-]{0,3}[0-9]){7}"
-_FEATURES = ("as_card", "digits", "marks", "groups", "brackets", "glued", "hinted")
+# long runs that mix letters and digits, and what stands before one that is named as a secret
+SECRET = (r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])"
+          r"[A-Za-z0-9_+/-]{16,}+")
+_NAMED = (r"(?i)(token|secret|passwd|password|(api|access|private|secret)[ _-]?key|credentials?)"
+          r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?$")
+_FEATURES = ("as_card", "as_secret", "digits", "marks", "groups", "brackets", "glued", "hinted")
 
 
 def _row() -> Column:
@@ -98,6 +108,19 @@ def base_spans(documents: DataFrame) -> DataFrame:
         for kind in KINDS])
 
 
+class Selector(NamedTuple):
+    """Trees that judge proposals, and the least probability for numbers and for secrets.
+
+    Proposals with a mark of their own, a right check digit or a telling name, have their own.
+    """
+
+    model: GBTClassificationModel
+    number: float
+    checked_number: float
+    secret: float
+    named_secret: float
+
+
 def _free_numbers(documents: DataFrame, base: DataFrame) -> DataFrame:
     """Stretches of whole digit groups outside base spans, with 8 to 19 digits.
 
@@ -135,24 +158,30 @@ def _free_numbers(documents: DataFrame, base: DataFrame) -> DataFrame:
 
 
 def proposals(documents: DataFrame, base: DataFrame) -> DataFrame:
-    """Numbers, proposed as card and as phone, with features.
+    """Numbers, proposed as card and as phone, and long mixed runs, as secrets, with features.
 
-    These are the base spans of numbers, from which the trees learn, and all free numbers.
-    ``right`` tells whether a proposal is a base span of the proposed kind, ``taken`` whether it is
-    one of any kind, ``checked`` whether it is proposed as a card and has the right check digit.
+    The numbers are base spans, from which the trees learn, and all free numbers. ``right`` tells
+    whether a proposal is a base span of the proposed kind or a named secret, ``taken`` whether it
+    is a base span of any kind, ``checked`` whether it is proposed as a card and has the right check
+    digit, or is a named secret.
     """
     numbers = (base.where(F.col("kind") != "email").withColumnRenamed("kind", "_is")
                .where(F.length(_digits()).between(8, 19))
                .unionByName(_free_numbers(documents, base), allowMissingColumns=True))
+    secret, named = F.col("kind") == "secret", F.col("before").rlike(_NAMED)
     marks = F.regexp_replace(F.regexp_replace("match", r"^\+?\(?", ""), "[0-9]", "")
     hint = r"(?i)(tel|phone|call|fax|mobile|card|visa|credit)[^0-9]*$"
     return (numbers.withColumn("kind", F.explode(F.array(F.lit("card"), F.lit("phone"))))
+            .unionByName(_matches(documents, SECRET, SECRET).withColumn("kind", F.lit("secret")),
+                         allowMissingColumns=True)
             .select("doc_id", "_row", "_run", "kind", "start", "end",
-                    F.coalesce(F.col("_is") == F.col("kind"), F.lit(False)).alias("right"),
+                    F.when(secret, named).otherwise(F.coalesce(
+                        F.col("_is") == F.col("kind"), F.lit(False))).alias("right"),
                     F.col("_is").isNotNull().alias("taken"),
-                    ((F.col("kind") == "card") & _holds("card")).alias("checked"),
+                    ((F.col("kind") == "card") & _holds("card") | secret & named).alias("checked"),
                     (F.col("kind") == "card").cast("int").alias("as_card"),
-                    F.length(_digits()).alias("digits"),
+                    secret.cast("int").alias("as_secret"),
+                    F.least(F.length(_digits()), F.lit(32)).alias("digits"),
                     F.least(F.length(marks), F.lit(8)).alias("marks"),
                     F.least(F.size(F.regexp_extract_all("match", F.lit("[0-9]+"), F.lit(0))),
                             F.lit(6)).alias("groups"),
@@ -189,17 +218,15 @@ def _threshold(scored: list[Row], precision: float) -> float:
     return threshold
 
 
-def fit_selector(proposed: DataFrame, precision: float = PRECISION
-                 ) -> tuple[GBTClassificationModel, float, float] | None:
+def fit_selector(proposed: DataFrame, precision: float = PRECISION) -> Selector | None:
     """Boosted trees over all proposals, and the thresholds that reach ``precision``.
 
-    The first threshold holds for any proposal, the second for those with a right check digit.
     One document in five sets them and takes no part in training. Free numbers with a right check
     digit have no label, as only their neighbours keep them from being base spans. None if there are too few
     proposals, if all are right or all wrong, or if no threshold is precise enough.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = proposed.where(F.col("taken") | ~F.col("checked"))
+    labelled = proposed.where(F.col("taken") | ~F.col("checked") | (F.col("as_secret") == 1))
     cells = staged(labelled.groupBy(*_FEATURES, "checked",
                                     F.coalesce(held_out, F.lit(False)).alias("held"),
                                     F.col("right").cast("double").alias("label"))
@@ -214,28 +241,42 @@ def fit_selector(proposed: DataFrame, precision: float = PRECISION
     judged = model.transform(cells.where("held")).withColumn("p", vector_to_array("probability")[1])
     thresholds = [_threshold(those.groupBy("p").agg(
         F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("ok"))
-        .orderBy(F.desc("p")).collect(), precision) for those in (judged, judged.where("checked"))]
-    return None if min(thresholds) > 1 else (model, *thresholds)
+        .orderBy(F.desc("p")).collect(), precision) for those in (
+            judged.where("as_secret = 0"), judged.where("as_secret = 0 and checked"),
+            judged.where("as_secret = 1"), judged.where("as_secret = 1 and checked"))]
+    return None if min(thresholds) > 1 else Selector(model, *thresholds)
+
+
+def learn_selector(documents: DataFrame, precision: float = PRECISION) -> Selector | None:
+    """A selector learned from a large corpus, for use on tables too small to learn from."""
+    base = staged(base_spans(documents), "base-spans")
+    return fit_selector(staged(proposals(documents, base), "proposed-spans"), precision)
 
 
-def personal_spans(documents: DataFrame) -> DataFrame:
+def personal_spans(documents: DataFrame, selector: Selector | None = None) -> DataFrame:
     """Base spans and selected proposals: ``doc_id``, ``_row``, ``kind``, ``start``, ``end``,
     ``base``. Positions count code points, and ``end`` is exclusive.
 
-    ``_row`` stands for the id and text. Null and empty texts have no spans. Columns other than
+    Without a ``selector`` one is learned from the documents themselves; where they are too few for
+    that, only base spans are returned. ``_row`` stands for the id and text. Null and empty texts have no spans. Columns other than
     ``doc_id`` and ``text`` are not read.
     """
     base = staged(base_spans(documents), "base-spans")
     proposed = staged(proposals(documents, base), "proposed-spans")
     found = base.drop("match", "before").withColumn("base", F.lit(True))
-    selector = fit_selector(proposed)
+    selector = selector or fit_selector(proposed)
     if selector is None:
         return found
-    model, threshold, if_checked = selector
-    scored = (model.transform(proposed.where(~F.col("taken")).withColumn("features", _vector()))
+    secret = F.col("as_secret") == 1
+    least = F.when(secret, selector.secret).otherwise(selector.number)
+    if_checked = F.when(secret, selector.named_secret).otherwise(selector.checked_number)
+    chosen = (selector.model.transform(
+                  proposed.where(~F.col("taken")).withColumn("features", _vector()))
               .withColumn("_p", vector_to_array("probability")[1])
-              .where((F.col("_p") >= threshold) | F.col("checked") & (F.col("_p") >= if_checked)))
-    return found.unionByName(_best_apart(scored).withColumn("base", F.lit(False)))
+              .where((F.col("_p") >= least) | F.col("checked") & (F.col("_p") >= if_checked)))
+    secrets = chosen.where(secret).select("doc_id", "_row", "kind", "start", "end")
+    return found.unionByName(_best_apart(chosen.where(~secret)).unionByName(secrets)
+                             .withColumn("base", F.lit(False)))
 
 
 def redact(documents: DataFrame, spans: DataFrame | None = None) -> DataFrame:
@@ -270,24 +311,25 @@ def redact(documents: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     return (documents.withColumn("_redact_row", _row())
             .join(broadcast_if_small(merged, BROADCAST_ROWS), "_redact_row", "left")
             .withColumn("text", F.when(F.col("_redact_spans").isNotNull(), clean).otherwise(text))
-            .select(*documents.columns))
+            .select(*[F.col(f"`{c.replace('`', '``')}`") for c in documents.columns]))
 
 
-def span_digest(documents: DataFrame) -> DataFrame:
+def span_digest(documents: DataFrame, selector: Selector | None = None) -> DataFrame:
     """Counts and positions of personal data in each document.
 
     Returns ``doc_id``, a count of base spans per kind, ``base`` and ``spans``: base and all spans
     as ``kind:start:end``, by kind and start, joined by commas. A null text has none. Every input
     row gives a row; extra columns are not read.
     """
-    order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
+    order = F.array_position(F.array(*[F.lit(k) for k in (*KINDS, "secret")]),
+                             F.col("kind"))
     listed = F.struct(order.alias("k"), "start", F.concat_ws(":", "kind", "start", "end").alias("s"))
 
     def joined(chosen: Column) -> Column:
         return F.array_join(F.transform(F.array_sort(F.collect_list(F.when(chosen, listed))),
                                         lambda x: x["s"]), ",")
 
-    found = personal_spans(documents).groupBy("doc_id").agg(
+    found = personal_spans(documents, selector).groupBy("doc_id").agg(
         *[F.count_if(F.col("base") & (F.col("kind") == k)).alias(f"n_{k}") for k in KINDS],
         joined(F.col("base")).alias("base"), joined(F.lit(True)).alias("spans"))
     return (documents.select("doc_id").join(found, "doc_id", "left")

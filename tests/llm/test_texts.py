@@ -34,6 +34,28 @@ def test_packing_is_a_round_trip(spark):
         assert end <= 4096
 
 
+def test_fast_ids_are_the_tokenizers_own():
+    draw = random.Random(1)
+    pools = ["'stredvml", "abcXYZÀéß", "ΣσςΑα", "İıIi", "0123²½٣", "\u3000\xa0\x85\x0b\x1c\u200b",
+             "e\u0301c\u0327", "★■!?._-", "漢字かなが", "\U0001F600\u200d\x00", " \n\t", "\u0558\u1c89"]
+    odd = ["".join(draw.choice(draw.choice(pools)) for _ in range(draw.randint(0, 40)))
+           for _ in range(5000)]
+    odd += [chr(c) + "a" + chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    odd += ["it'sure 'll", "a<|endoftext|>b", "x" * 5000, *filter(None, ODD)]
+    text = packing.tokenizer_text()
+    fast = packing.TextEncoder(text, packing.word_ranks(text))
+    own = Tokenizer.from_str(text).encode_batch_fast(odd, add_special_tokens=False)
+    assert [t for t, e in zip(odd, own) if fast(t) != np.array(e.ids, "<u4").tobytes()] == []
+
+
+def test_tokenizers_that_keep_white_space(spark):
+    text = packing.tokenizer_text(file="byte_bpe_50k.json")
+    assert packing.word_ranks(text) is None
+    row = packing.pack(documents(spark, ["two  words\n"]), text).first()
+    ids = Tokenizer.from_str(text).encode("two  words\n", add_special_tokens=False).ids
+    assert row.ids_crc32 == zlib.crc32(np.array([*ids, 1], "<u4").tobytes())
+
+
 def test_plan_equals_best_fit_decreasing():
     draw = random.Random(3)
     for _ in range(30):
@@ -125,6 +147,25 @@ def test_numbers_next_to_others_are_found(spark):
         (1301, "card", 2, 18), (1301, "card", 19, 35), (1302, "phone", 2, 19)}
 
 
+def test_secrets_and_a_selector_for_small_tables(spark):
+    # made-up access tokens, named and not, beside long words and paths that are none
+    draw = random.Random(5)
+    tokens = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(402)]
+    texts = [f'set token = "{t}" here' for t in tokens[:400]]
+    texts += [f"dial +1 (555) 555-{1000 + n} or see docs/chapter-{n}/some-longer-title" for n in
+              range(400)]
+    selector = personal.learn_selector(documents(spark, texts))
+    small = documents(spark, [f'API_KEY: "{tokens[400]}"', f"x {tokens[401]} y", None,
+                              "docs/chapter-7/some-longer-title"]).withColumnRenamed("source", "a.b")
+    found = personal.personal_spans(small, selector).collect()
+    assert {(r.doc_id, r.kind, r.start, r.end, r.base) for r in found} == {
+        (1, "secret", 10, 50, False), (2, "secret", 2, 42, False)}
+    clean = personal.redact(small, personal.personal_spans(small, selector))
+    assert clean.columns == small.columns
+    assert {r.doc_id: r.text for r in clean.collect()} == {
+        1: 'API_KEY: "[SECRET]"', 2: "x [SECRET] y", 3: None, 4: "docs/chapter-7/some-longer-title"}
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     def text(n):
         parts = [prose(f"{n}-{k}", 8) for k in range(5)]
