@@ -275,7 +275,11 @@ def personal_spans(documents: DataFrame, selector: Selector | None = None) -> Da
               .withColumn("_p", vector_to_array("probability")[1])
               .where((F.col("_p") >= least) | F.col("checked") & (F.col("_p") >= if_checked)))
     secrets = chosen.where(secret).select("doc_id", "_row", "kind", "start", "end")
-    return found.unionByName(_best_apart(chosen.where(~secret)).unionByName(secrets)
+    # digits within a secret are no number of their own
+    around = secrets.select("_row", F.col("start").alias("_from"), F.col("end").alias("_to"))
+    numbers = _best_apart(chosen.where(~secret)).alias("n").join(
+        around.alias("s"), F.expr("n._row = s._row AND start >= _from AND end <= _to"), "left_anti")
+    return found.unionByName(numbers.unionByName(secrets)
                              .withColumn("base", F.lit(False)))
 
 

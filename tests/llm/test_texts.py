@@ -155,6 +155,8 @@ def test_secrets_and_a_selector_for_small_tables(spark):
     texts += [f"dial +1 (555) 555-{1000 + n} or see docs/chapter-{n}/some-longer-title" for n in
               range(400)]
     selector = personal.learn_selector(documents(spark, texts))
+    selector = selector._replace(number=0.0)  # takes any number that stands for itself
+    tokens[400] = "ab4111111111111112cd" + tokens[400][20:]
     small = documents(spark, [f'API_KEY: "{tokens[400]}"', f"x {tokens[401]} y", None,
                               "docs/chapter-7/some-longer-title"]).withColumnRenamed("source", "a.b")
     found = personal.personal_spans(small, selector).collect()
