@@ -5,26 +5,30 @@ Links are followed to connected components; no list of all pairs is ever made.
 
 1. Documents with equal sets collapse into one.
 2. Shingles are ordered by rarity. If two sets link, they share one of their rarest shingles, so
-   only documents that do can link. These form blocks. To save counting all shingles, rarity is
-   worked out for the ``PREFIX`` share of each set with the smallest hashes; two linked sets
-   overlap there too (see :func:`rare_shared`). The larger that share, the fewer documents meet
-   that merely have a passage in common.
-3. Within a block, a signature tree holds at each node the OR of its documents' shingle bitmaps
-   and the range of their sizes. Two nodes are compared only if the most that their documents
-   could share is enough for a link, and only while their documents are not yet all connected.
-4. A large block is dealt into cells that share a few pivot documents. Documents that are not
-   connected to the block's largest component after that meet every cell in a second round, so no
-   link is lost however large the block.
+   only documents that do, and are of similar size, can link. These form blocks. To save counting
+   all shingles, rarity is worked out for the ``PREFIX`` per cent of each set with the smallest
+   hashes; two linked sets overlap there too (see :func:`rare_shared`). The larger that share, the
+   fewer documents meet that merely have a passage in common.
+3. Within a small block, a signature tree holds at each node the OR of its documents' shingle
+   bitmaps and the range of their sizes. Two nodes are compared only if the most that their
+   documents could share is enough for a link, and only while their documents are not yet all
+   connected.
+4. In a large block, documents are described by their differences from what most of the block
+   have. Documents with few differences link to the one that has fewest. All others that link must
+   share some of their differences, so the block is divided into cells by the rarest of these, and
+   cells that are still large are divided again. A cell has at most half of the documents of the
+   one it comes from, and edited copies of one text soon have nothing in common but that text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyshift.llm.common import (
@@ -32,10 +36,11 @@ from keyshift.llm.common import (
 
 WIDTH = 5
 PERCENT = 80
-PREFIX = 60  # per cent of a set
+PREFIX = 40  # per cent of a set
 CELL = 48
-PIVOTS = 8
 LEAF = 4
+SALTS = 64
+BROADCAST_CELLS = 2_000
 BROADCAST_IDS = 2_000_000  # of 8 bytes
 
 
@@ -63,8 +68,14 @@ def shingle_sketches(documents: DataFrame, width: int = WIDTH,
         sketch, "doc_id long, n_shingles long, digest binary, low array<long>")
 
 
+def size_bands(size: str, percent: int) -> Column:
+    """One row for each of two bands of set sizes; sets of sizes that can link share a band."""
+    band = F.floor(F.log(size) / (math.log(100 / percent) * (1 + 1e-9)))
+    return F.explode(F.array(band, band + 1))
+
+
 def rare_shared(sketches: DataFrame, percent: int = PERCENT, prefix: int = PREFIX) -> DataFrame:
-    """Shingles through which documents may link: ``doc_id``, ``shingle``.
+    """Shingles through which documents may link: ``doc_id``, ``n_shingles``, ``shingle``.
 
     Of a set's ``n`` shingles, a linked set lacks at most ``n * (1 - s)``, where ``s`` is the
     similarity. Of two linked sets, take the one whose low part ends first: its low part shares at
@@ -83,7 +94,7 @@ def rare_shared(sketches: DataFrame, percent: int = PERCENT, prefix: int = PREFI
             .withColumn("_rank", F.row_number().over(by_rarity))
             .withColumn("_shared", F.count(F.lit(1)).over(Window.partitionBy("doc_id")))
             .where(F.col("_rank") <= F.col("_shared") - least + 1)
-            .select("doc_id", "shingle"))
+            .select("doc_id", "n_shingles", "shingle"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -118,23 +129,30 @@ def components(edges: DataFrame) -> DataFrame:
 class SignatureTree:
     """Documents of one cell in a binary tree of OR-ed bitmaps and size ranges.
 
-    Bitmaps have one bit for each shingle that two or more of the documents have, so the overlap
-    of two documents is the exact count of common bits.
+    A document is given by its number of shingles and by its differences from a set that is the
+    same for the whole cell (from the empty set: all its shingles). Differences of two documents
+    that are not common to both are what the documents themselves differ in. Those known to be a
+    single document's are only counted, in ``alone``. Bitmaps have one bit
+    for each difference that two or more of the documents have, so their common bits are counted
+    exactly.
     """
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
-        _, which, counts = np.unique(np.concatenate(sets), return_inverse=True,
+    def __init__(self, diffs: list[np.ndarray], alone: np.ndarray, sizes: np.ndarray,
+                 percent: int = PERCENT):
+        self.sizes, self.percent = sizes, percent
+        self.lengths = np.array([len(d) for d in diffs])
+        self.excess = (100 + percent) * (self.lengths + alone) - (100 - percent) * sizes
+        owner = np.repeat(np.arange(len(diffs)), self.lengths)
+        _, which, counts = np.unique(np.concatenate(diffs), return_inverse=True,
                                      return_counts=True)
         bit = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[which]
         words = int(max(bit.max(initial=-1), 0)) // 64 + 1
-        self.bitmaps = np.zeros((len(sets), words), np.uint64)
+        self.bitmaps = np.zeros((len(diffs), words), np.uint64)
         kept = bit >= 0
         np.bitwise_or.at(self.bitmaps, (owner[kept], bit[kept] // 64),
                          np.uint64(1) << (bit[kept] % 64).astype(np.uint64))
-        # neighbours in this order tend to share shingles: their sets begin alike
-        order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
+        # neighbours in this order tend to share differences: their lists begin alike
+        order = sorted(range(len(diffs)), key=lambda i: (int(diffs[i].min()), len(diffs[i])))
         self.root = self._node(np.array(order))
 
     def _node(self, members: np.ndarray) -> tuple:
@@ -144,9 +162,10 @@ class SignatureTree:
             children = (self._node(members[:middle]), self._node(members[middle:]))
         sizes = self.sizes[members]
         return (members, np.bitwise_or.reduce(self.bitmaps[members]), int(sizes.min()),
-                int(sizes.max()), children)
+                int(sizes.max()), children, int(self.excess[members].min()),
+                int(self.lengths[members].max()))
 
-    def links(self, groups: list[int], percent: int = PERCENT) -> list[tuple[int, int]]:
+    def links(self, groups: list[int]) -> list[tuple[int, int]]:
         """Links that connect the documents' ``groups`` as far as similarity does."""
         parent = {g: g for g in groups}
         found = []
@@ -159,11 +178,10 @@ class SignatureTree:
             return g
 
         def may_link(x: tuple, y: tuple) -> bool:
-            # 100 * overlap >= percent * union, for the smallest union that is possible
-            if 100 * min(x[3], y[3]) < percent * max(x[2], y[2]):
+            if 100 * x[3] < self.percent * y[2] or 100 * y[3] < self.percent * x[2]:
                 return False
-            most = min(int(np.bitwise_count(x[1] & y[1]).sum()), x[3], y[3])
-            return (100 + percent) * most >= percent * (x[2] + y[2])
+            most = min(int(np.bitwise_count(x[1] & y[1]).sum()), x[6], y[6])
+            return x[5] + y[5] <= 2 * (100 + self.percent) * most
 
         pairs = [(self.root, self.root)]
         while pairs:
@@ -180,26 +198,29 @@ class SignatureTree:
                     for j in y[0]:
                         if i != j and top(i) != top(j):
                             both = int(np.bitwise_count(self.bitmaps[i] & self.bitmaps[j]).sum())
-                            if 100 * both >= percent * (self.sizes[i] + self.sizes[j] - both):
+                            if (self.excess[i] + self.excess[j]
+                                    <= 2 * (100 + self.percent) * both):
                                 found.append((i, j))
                                 parent[top(i)] = top(j)
         return found
 
 
-def _cell_links(cells: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Links within each cell of documents (``doc_id``, ``group``, ``shingles``)."""
+def _cell_links(cells: DataFrame, percent: int) -> DataFrame:
+    """Links within each ``cell`` of documents (``doc_id``, ``home``, ``n``, ``alone``, ``diff``)."""
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_pylist()
         found = []
         if len(ids) > 1:
-            lists = table.column("shingles").combine_chunks()
+            lists = table.column("diff").combine_chunks()
             flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            tree = SignatureTree([flat[a:b] for a, b in zip(ends[:-1], ends[1:])])
-            found = tree.links(table.column("group").to_pylist(), percent)
+            tree = SignatureTree([flat[a:b] for a, b in zip(ends[:-1], ends[1:])],
+                                 table.column("alone").to_numpy(), table.column("n").to_numpy(),
+                                 percent)
+            found = tree.links(table.column("home").to_pylist())
         return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.int64()),
                          "b": pa.array([ids[j] for _, j in found], pa.int64())})
 
-    return cells.groupBy(*keys).applyInArrow(link, "a long, b long")
+    return cells.groupBy("cell").applyInArrow(link, "a long, b long")
 
 
 def _with_sets(documents: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
@@ -216,41 +237,91 @@ def _with_sets(documents: DataFrame, blocks: DataFrame, width: int) -> DataFrame
             .mapInArrow(shingle, "doc_id long, block long, shingles array<long>"))
 
 
+def _beside(rows: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` joined with one row per large ``cell``; a cell's rows are spread over many tasks."""
+    if cells.count() <= BROADCAST_CELLS:
+        return rows.join(F.broadcast(cells), "cell", how)
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+    spread = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_salt", salt).join(spread, ["cell", "_salt"], how).drop("_salt")
+
+
+def _recentred(rows: DataFrame, percent: int) -> DataFrame:
+    """Documents of large cells with their differences from what most of their cell have.
+
+    Adds ``excess``, which is so scaled that two documents link if their ``excess`` adds up to no
+    more than ``2 * (100 + percent)`` for each difference they share.
+    """
+    common = (rows.select("cell", "_size", F.explode("diff").alias("_d"))
+              .groupBy("cell", "_d").agg(F.count(F.lit(1)).alias("_in"), F.first("_size").alias("_of"))
+              .where("2 * _in > _of").groupBy("cell").agg(F.collect_list("_d").alias("_centre")))
+    return (_beside(rows, staged(common, "centres"), "left")
+            .withColumn("diff", F.when(F.col("_centre").isNull(), F.col("diff")).otherwise(
+                F.concat(F.array_except("diff", "_centre"), F.array_except("_centre", "diff"))))
+            .withColumn("excess", (100 + percent) * (F.size("diff") + F.col("alone"))
+                        - (100 - percent) * F.col("n"))
+            .drop("_centre"))
+
+
+def _narrower_cells(rows: DataFrame, percent: int) -> DataFrame:
+    """Cells of documents that share a difference and are not known to be connected.
+
+    Documents that link, and are not both near the middle, share at least ``_least`` differences,
+    so they meet in one of the rarest. Cells of the same documents are kept once. Differences that
+    no other document of the cell has are no longer carried, only counted.
+    """
+    partner = F.when(F.col("near"), 1 - F.col("_least_excess")).otherwise(F.col("_least_excess"))
+    least = F.greatest(
+        F.lit(1), F.ceil((F.col("excess") + partner) / (2 * (100 + percent)) - 1e-9),
+        F.ceil(F.size("diff") + F.col("alone") - F.col("n") * (100 - percent) / percent - 1e-9))
+    each = rows.select("cell", "doc_id", least.alias("_least"), F.explode("diff").alias("_d"))
+    counts = each.groupBy("cell", "_d").agg(F.count(F.lit(1)).alias("_in")).where("_in > 1")
+    shared = staged(each.join(counts, ["cell", "_d"]), "shared-differences")
+    slim = staged(
+        rows.select("cell", "doc_id", "home", "n", (F.size("diff") + F.col("alone")).alias("_all"))
+        .join(shared.groupBy("cell", "doc_id").agg(F.collect_list("_d").alias("diff")),
+              ["cell", "doc_id"])
+        .select("cell", "doc_id", "home", "n", (F.col("_all") - F.size("diff")).alias("alone"), "diff"),
+        "slim")
+    of_one = Window.partitionBy("cell", "doc_id")
+    met = staged(shared.withColumn("_rank", F.row_number().over(of_one.orderBy("_in", "_d")))
+                 .withColumn("_shared", F.count(F.lit(1)).over(of_one))
+                 .where("_rank <= _shared - _least + 1").select("cell", "_d", "doc_id")
+                 .join(slim.select("cell", "doc_id", "home", "n"), ["cell", "doc_id"])
+                 .withColumn("_band", size_bands("n", percent)), "met")
+    lists = (met.groupBy("cell", "_d", "_band").agg(
+        F.count(F.lit(1)).alias("_in"), F.min("home").alias("_a"), F.max("home").alias("_b"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("_who"))
+        .where("_a < _b").groupBy("cell", "_in", "_who").agg(F.min(F.struct("_d", "_band")).alias("_l"))
+        .select("cell", "_l.*"))
+    return (met.join(lists, ["cell", "_d", "_band"]).select("cell", "doc_id", "_d", "_band")
+            .join(slim, ["cell", "doc_id"])
+            .select(F.xxhash64("cell", "_d", "_band").alias("cell"), "doc_id", "home", "n", "alone",
+                    "diff"))
+
+
 def block_links(sets: DataFrame, percent: int = PERCENT, cell: int = CELL) -> DataFrame:
     """Links (``a``, ``b``) that connect the documents of each block as far as similarity does."""
-    size = sets.groupBy("block").agg(F.count(F.lit(1)).alias("_size"))
-    cells = F.ceil(F.col("_size") / cell).cast("int")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.lit(1 << 30)) / float(1 << 30)
-    own = F.pmod(F.xxhash64("doc_id"), F.col("_cells")).cast("int")
-    dealt = staged(sets.join(staged(size, "block-sizes"), "block").withColumn("_cells", cells)
-                   .withColumn("_own", own), "block-cells")
-    pivot = (F.col("_cells") > 1) & (draw < PIVOTS / F.col("_size"))
-    first = (dealt.withColumn("_cell", F.explode(F.when(
-                pivot, F.sequence(F.lit(0), F.col("_cells") - 1)).otherwise(F.array("_own"))))
-             .withColumn("group", F.col("doc_id")))
-    links = staged(_cell_links(first, ["block", "_cell"], percent), "links")
-
-    large = dealt.where("_cells > 1")
-    if large.isEmpty():
-        return links
-    known = staged(large.select("doc_id", "block").join(
-        components(links), F.col("doc_id") == F.col("node"), "left")
-        .select("doc_id", "block", F.coalesce("component", "doc_id").alias("group")), "known")
-    main = staged(known.groupBy("block", "group").count().groupBy("block").agg(
-        F.max_by("group", F.struct("count", "group")).alias("_main"),
-        F.sum("count").alias("_all"), F.max("count").alias("_most")), "main-components")
-    apart = main.where("_all > _most").select(
-        "block", "_main", F.ceil((F.col("_all") - F.col("_most")) / cell).cast("int").alias("_rows"))
-    members = staged(large.join(known.drop("block"), "doc_id").join(apart, "block"), "members")
-    row = F.pmod(F.xxhash64("doc_id", F.lit("row")), F.col("_rows")).cast("int")
-    columns = ["block", "_cell", "_row", "doc_id", "group", "shingles"]
-    theirs = (members.withColumn("_row", F.explode(F.sequence(F.lit(0), F.col("_rows") - 1)))
-              .withColumn("_cell", F.col("_own")).select(*columns))
-    strays = (members.where("group <> _main").withColumn("_row", row)
-              .withColumn("_cell", F.explode(F.sequence(F.lit(0), F.col("_cells") - 1)))
-              .where("_cell <> _own").select(*columns))
-    second = _cell_links(theirs.union(strays), ["block", "_cell", "_row"], percent)
-    return links.union(staged(second, "links"))
+    rows = sets.select(F.col("block").alias("cell"), "doc_id", F.col("doc_id").alias("home"),
+                       F.size("shingles").cast("long").alias("n"),
+                       F.lit(0).cast("long").alias("alone"), F.col("shingles").alias("diff"))
+    links = None
+    while True:
+        large = staged(rows.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
+                       .where(F.col("_size") > cell), "large-cells")
+        found = staged(_cell_links(_beside(rows, large, "left_anti"), percent), "links")
+        links = found if links is None else links.union(found)
+        if large.isEmpty():
+            return links
+        rows = staged(_recentred(_beside(rows, large), percent), "recentred")
+        middle = staged(rows.groupBy("cell").agg(F.min(F.struct("excess", "doc_id")).alias("_m"))
+                        .select("cell", F.col("_m.excess").alias("_least_excess"),
+                                F.col("_m.doc_id").alias("_middle")), "middles")
+        rows = _beside(rows, middle).withColumn("near", F.expr("excess + _least_excess <= 0"))
+        links = links.union(rows.where("near AND doc_id <> _middle")
+                            .select(F.col("doc_id").alias("a"), F.col("_middle").alias("b")))
+        rows = staged(_narrower_cells(rows.withColumn(
+            "home", F.when(F.col("near"), F.col("_middle")).otherwise(F.col("home"))), percent), "cells")
 
 
 def similar_components(documents: DataFrame, width: int = WIDTH,
@@ -268,8 +339,11 @@ def similar_components(documents: DataFrame, width: int = WIDTH,
                     .where("doc_id <> first").select("doc_id", "digest"), "copies")
     one_each = known.join(broadcast_if_small(copies, BROADCAST_IDS), ["doc_id", "digest"], "left_anti")
     rare = staged(rare_shared(one_each, percent), "rare-shared")
-    heads = staged(rare.groupBy("shingle").agg(F.min("doc_id").alias("_head")), "heads")
-    blocks = components(rare.join(heads, "shingle")
+    rare = rare.select("doc_id", "shingle", size_bands("n_shingles", percent).alias("_band"))
+    heads = staged(rare.groupBy("shingle", "_band").agg(
+        F.min("doc_id").alias("_head"), F.max("doc_id").alias("_last")).where("_head < _last")
+        .drop("_last"), "heads")
+    blocks = components(rare.join(heads, ["shingle", "_band"])
                         .select(F.col("doc_id").alias("a"), F.col("_head").alias("b")))
     sets = staged(_with_sets(documents, blocks.select(
         F.col("node").alias("doc_id"), F.col("component").alias("block")), width), "block-sets")

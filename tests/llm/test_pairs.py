@@ -1,5 +1,6 @@
 """Operators that compare documents with each other or with a benchmark, against brute force."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -60,6 +61,20 @@ def test_large_blocks_lose_no_link(spark):
     assert {i: home.get(i, i) for i in expected} == {i: c for i, (_, c) in expected.items()}
 
 
+def test_many_edited_copies_of_an_absent_text_lose_no_link(spark):
+    # most pairs are just under the limit, so neither one middle nor one shared shingle decides
+    base, draw, texts = prose("absent", 64).split(), random.Random(5), []
+    for n in range(240):
+        edited = list(base)
+        for _ in range(1 + n % 3):
+            edited[draw.randrange(64)] = f"edit{draw.randrange(60)}"
+        texts.append(" ".join(edited))
+    expected = expected_components(texts)
+    assert 5 < len({home for _, home in expected.values()}) < 235
+    found = similarity.similar_components(documents(spark, texts)).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == expected
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     found = {r.node: r.component for r in similarity.components(chain).collect()}
