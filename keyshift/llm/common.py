@@ -15,6 +15,8 @@ from keyshift.session import scratch_path
 _ASCII_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+MAP_BITS = 32_768  # of one bitmap
+MOST_MAPS = 2_048  # of 4 KB
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,4 +124,40 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str,
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows; else joins shuffle."""
-    return F.broadcast(df) if df.count() <= rows else df
+    return F.broadcast(df) if df.count() <= rows else df.hint("merge")
+
+
+def _may_be_among(rows: DataFrame, ids: DataFrame, on: list[str], count: int) -> DataFrame:
+    """``rows`` with ``_may``, which is false only if a row's ``on`` is surely not among ``ids``.
+
+    Each id sets one bit, at its hash. The bitmaps take 8 MB at most, however many ids there are.
+    """
+    maps = min(MOST_MAPS, 16 * count // MAP_BITS + 1)
+    place = F.pmod(F.xxhash64(*[F.col(c).cast(ids.schema[c].dataType) for c in on]),
+                   F.lit(maps * MAP_BITS))
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_map", F.floor(place / MAP_BITS).cast("int")).withColumn(
+            "_bit", (place % MAP_BITS).cast("int"))
+
+    bitmaps = staged(placed(ids).repartition("_map").groupBy("_map").agg(
+        F.bitmap_construct_agg("_bit").alias("_bits")), "bitmaps")
+    byte = "cast(conv(hex(substring(_bits, cast(_bit div 8 AS int) + 1, 1)), 16, 10) AS int)"
+    return (placed(rows).join(F.broadcast(bitmaps), "_map", "left")
+            .withColumn("_may", F.expr(f"coalesce(getbit({byte}, _bit % 8) = 1, false)"))
+            .drop("_map", "_bit", "_bits"))
+
+
+def join_ids(rows: DataFrame, ids: DataFrame, on: list[str], limit: int,
+             how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of ``ids``, or (``left_anti``) those that are not among ``ids``.
+
+    At most ``limit`` ids are broadcast. If there are more, rows are shuffled to meet them, but
+    only those that may have a match, so that most texts stay where they are.
+    """
+    count = ids.count()
+    if count <= limit:
+        return rows.join(F.broadcast(ids), on, how)
+    marked = _may_be_among(rows, ids, on, count)
+    met = marked.where("_may").drop("_may").join(ids.hint("merge"), on, how)
+    return met if how == "inner" else met.unionByName(marked.where("NOT _may").drop("_may"))

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 from corpus import ODD, documents, prose
 from keyshift.llm import decontamination, repeats, similarity
+from keyshift.llm.common import join_ids
 
 PASSAGE = prose("passage", 70)
 
@@ -90,6 +91,16 @@ def test_one_of_each_keeps_columns_and_one_row(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 4]
 
 
+def test_joins_with_many_ids_equal_those_with_few(spark):
+    rows = spark.createDataFrame([(None if i % 50 == 0 else i % 700, i) for i in range(1500)],
+                                 "doc_id int, n int")
+    ids = spark.createDataFrame([(i, -i) for i in range(0, 1400, 3)], "doc_id long, m long")
+    for how in ("inner", "left_anti"):
+        found, expected = (sorted(join_ids(rows, ids, ["doc_id"], limit, how).collect(), key=str)
+                           for limit in (10, 10_000))
+        assert found == expected and len(found) > 400
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     assert similarity.similar_components(none).count() == 0
