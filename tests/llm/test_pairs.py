@@ -101,6 +101,18 @@ def test_joins_with_many_ids_equal_those_with_few(spark):
         assert found == expected and len(found) > 400
 
 
+def test_ids_beyond_the_limit_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similarity, "BROADCAST_IDS", 3)
+    texts = near_copies()
+    docs = documents(spark, texts)
+    kept = similarity.one_of_each(docs)
+    kept.explain()
+    assert re.search(r"SortMergeJoin \[doc_id#\d+L\], \[doc_id#\d+L\], LeftAnti", capsys.readouterr().out)
+    expected = {home for _, home in expected_components(texts).values()}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(expected)
+    assert kept.columns == docs.columns
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     assert similarity.similar_components(none).count() == 0
