@@ -58,6 +58,33 @@ def test_dry_run_writes_report_only(spark, dbs):
         spark.read.text(failures).collect()
 
 
+@pytest.mark.parametrize("mode, query", [
+    ("DELETE", "SELECT key + 100 FROM source"), ("INSERT", "SELECT * FROM source"),
+    ("UPDATE", "SELECT key + 100 AS key, value FROM source")])
+def test_job_without_effect_writes_no_table(spark, dbs, mode, query):
+    src, dst = dbs
+    dst.publish("dest", src.read("source"))
+    before = dst.location("dest")
+    result = run_job(spark, CopyJob(table="dest", mode=mode, source=src, destination=dst,
+                                    query=query))
+    assert sum(result.counts.values()) == 3
+    assert result.new_version is None and dst.location("dest") == before
+    assert rows(result.table) == rows(src.read("source"))
+
+
+def test_reports_are_compressed(spark, dbs):
+    src, dst = dbs
+    report, failures = paths(dst, "zipped")
+    query = "SELECT id AS key, repeat('Hello World ', 20) AS value FROM range(1000)"
+    run_job(spark, CopyJob(table="dest", mode="INSERT", source=src, destination=dst, query=query,
+                           report_path=report, failure_path=failures))
+    written = lines(spark, report)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(report)
+    stored = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder)
+    assert len(written) == 1000
+    assert stored.getLength() < sum(map(len, written)) / 5
+
+
 def test_transform_rekeys_and_replaces(spark, dbs):
     src, dst = dbs
     result = run_job(spark, CopyJob(
