@@ -8,6 +8,7 @@ import numpy as np
 from corpus import ODD, documents, prose
 from keyshift.llm import decontamination, repeats, similarity
 from keyshift.llm.common import join_ids
+from keyshift.session import sql_conf
 
 PASSAGE = prose("passage", 70)
 
@@ -82,6 +83,15 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 90: 90, 91: 90}
 
 
+def test_components_are_stored_in_few_files(spark):
+    pairs = spark.range(2000).selectExpr("id AS a", "id - id % 5 AS b")
+    with sql_conf(spark, {"spark.sql.shuffle.partitions": "40",
+                          "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = similarity.components(pairs)
+    assert found.count() == 2000
+    assert len(found.inputFiles()) <= similarity.LEAST_FILES
+
+
 def test_one_of_each_keeps_columns_and_one_row(spark):
     rows = documents(spark, ["same text here for all of us"] * 3 + [prose(1)])
     rows = rows.union(rows).union(documents(spark, ["no id"]).selectExpr(
