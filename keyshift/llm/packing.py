@@ -19,6 +19,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from unicodedata import category, normalize
 
 import numpy as np
@@ -60,29 +61,39 @@ def word_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
     shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {t["content"] for t in config["added_tokens"]}
+    special = set(special_tokens(tokenizer_json))
     return {bytes(byte_of[c] for c in token.removesuffix(ends)) + b" " * token.endswith(ends): rank
             for token, rank in model["vocab"].items() if token not in special}
 
 
+def special_tokens(tokenizer_json: str) -> list[str]:
+    return [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
+
+
 class TextEncoder:
     """Token ids of whole texts, as little-endian 32-bit bytes.
 
     With ``ranks`` the parts of words are marked by a space and merged in one go, several times
     faster than by the tokenizer. Texts that hold a special token or characters on which Unicode
-    versions differ are left to the tokenizer, as all are without ``ranks``.
+    versions differ are left to the tokenizer, as all are without ``ranks``. It takes much memory,
+    so it is made for the first such text only.
     """
 
-    def __init__(self, tokenizer_json: str, ranks: dict[bytes, int] | None):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, tokenizer_json: str, ranks: dict[bytes, int] | None,
+                 special: list[str] | None = None):
+        self.tokenizer_json = tokenizer_json
+        self.special = special_tokens(tokenizer_json) if special is None else special
         self.merger = ranks and tiktoken.Encoding(
             "words", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={})
         # all that ends the word part before it, besides a space
         self.breaks = regex.compile(
             r"'(?:[stmd]|re|ve|ll)|\p{N}|[^\S ]+|[^\s\p{L}\p{N}]+")
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def __call__(self, text: str) -> bytes:
         if (not self.merger or any(token in text for token in self.special)
                 or not text.isascii() and any(category(c) == "Cn" for c in set(text))):
@@ -102,10 +113,10 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPA
     ``length`` and ``ids_crc32``. A null or empty text is the end mark alone.
     """
     end = np.array([end_id], "<u4").tobytes()
-    ranks = word_ranks(tokenizer_json)
+    ranks, special = word_ranks(tokenizer_json), special_tokens(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer_json, ranks)
+        encode = TextEncoder(tokenizer_json, ranks, special)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ LEAST_DEVIATIONS = 4.0
 THRESHOLD = 0.5
 LEAST_WEIGHT = 0.1
 _STEMS = (4, 5)
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 50_000
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 
@@ -175,8 +174,8 @@ def score_toxicity(documents: DataFrame, model: SentenceModel, held_out: Column
         scorer = SentenceScorer(model)
         for batch in batches:
             totals, found = [], []
-            for text in batch.column("text").to_pylist():
-                scored = scorer.sentences(text or "")
+            for text in batch.column("text"):
+                scored = scorer.sentences(text.as_py() or "")
                 totals.append(1 - math.prod(1 - p for _, _, p in scored))
                 found.append([{"start": a, "end": b, "score": p} for a, b, p in scored
                               if p >= threshold])
@@ -199,12 +198,12 @@ def without_toxic(documents: DataFrame, model: SentenceModel,
 
     Null and empty texts stay.
     """
-    @F.pandas_udf("boolean")
-    def toxic(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("boolean")
+    def toxic(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = SentenceScorer(model)
-        for batch in batches:
-            yield pd.Series([1 - math.prod(1 - p for _, _, p in scorer.sentences(text or ""))
-                             >= threshold for text in batch], dtype=bool)
+        for batch in batches:  # one text at a time becomes a Python string
+            yield pa.array([1 - math.prod(1 - p for _, _, p in scorer.sentences(text.as_py() or ""))
+                            >= threshold for text in batch], pa.bool_())
 
     return documents.where(~toxic(F.col("text")))
 

@@ -34,6 +34,13 @@ def test_packing_is_a_round_trip(spark):
         assert end <= 4096
 
 
+def test_plain_texts_need_no_tokenizer():
+    text = packing.tokenizer_text()
+    encoder = packing.TextEncoder(text, packing.word_ranks(text))
+    assert encoder("Plain words, as most texts have.")
+    assert "tokenizer" not in vars(encoder)
+
+
 def test_fast_ids_are_the_tokenizers_own():
     draw = random.Random(1)
     pools = ["'stredvml", "abcXYZÀéß", "ΣσςΑα", "İıIi", "0123²½٣", "\u3000\xa0\x85\x0b\x1c\u200b",
