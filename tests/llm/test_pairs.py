@@ -77,6 +77,30 @@ def test_many_edited_copies_of_an_absent_text_lose_no_link(spark):
     assert {r[0]: tuple(r)[1:] for r in found} == expected
 
 
+def test_work_on_edited_copies_grows_with_their_number(spark, monkeypatch):
+    # few copies link, though all edits are to the same few words
+    base, draw, texts, carried = prose("grown", 150).split(), random.Random(8), [], []
+    for _ in range(800):
+        edited = list(base)
+        for at in draw.sample(range(150), draw.randint(1, 20)):
+            edited[at] = f"edit{draw.randrange(3)}"
+        texts.append(" ".join(edited))
+    recentred = similarity._recentred
+
+    def counted(rows, percent):
+        found = recentred(rows, percent)
+        carried[-1] += found.selectExpr("sum(size(diff))").first()[0]
+        return found
+
+    monkeypatch.setattr(similarity, "_recentred", counted)
+    for size in (200, 800):
+        carried.append(0)
+        docs = documents(spark, texts[:size])
+        blocks = docs.selectExpr("cast(doc_id AS long) AS doc_id", "1L AS block")
+        similarity.block_links(similarity._with_sets(docs, blocks, 5), cell=12)
+    assert carried[1] < 4.4 * carried[0]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     found = {r.node: r.component for r in similarity.components(chain).collect()}
